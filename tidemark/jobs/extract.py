@@ -82,3 +82,13 @@ def ahs_ecgs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ed_visit_details(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ahs.ed_visit_details(load(spark, tables_dir, "ed_visits", with_order=True))
+
+
+def ndc11_format(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct stored product code with its 11-digit 5-4-2 form."""
+    from pyspark.sql import functions as F
+
+    from tidemark.functions.exprs import ndc11
+
+    ndc = load(spark, tables_dir, "prescriptions").select("ndc").filter(F.col("ndc").isNotNull()).distinct()
+    return ndc.select("ndc", ndc11(F.col("ndc")).alias("ndc11"))
