@@ -170,3 +170,14 @@ def cohort_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assign_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     subjects = mimic_events(spark, tables_dir).select("subject_id").filter(F.col("subject_id").isNotNull()).distinct()
     return subjects.select("subject_id", bucket_column(F.col("subject_id"), BUCKETS).alias("bucket"))
+
+
+def lab_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the lab table into a new bucketed store, batch by batch, and
+    return the finalized stored rows."""
+    from tidemark.streaming.lab_ingest import ingest_labs
+
+    root = fs.fresh_dir(spark, "lab-stream-store")
+    # A one-file glob: the streaming file source watches a pattern, not a file.
+    ingest_labs(spark, f"{tables_dir.rstrip('/')}/labevents.parque[t]", root, BUCKETS)
+    return store.read_store_data(spark, root)
