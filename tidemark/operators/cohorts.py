@@ -335,3 +335,9 @@ __all__ = [
     "record_sets",
     "first_bin",
 ]
+
+
+def attach_deaths(demographics: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Demographics of the subjects in the resolved death table, with their
+    death date and source (the input to censoring)."""
+    return demographics.drop("death_date").join(deaths.select("PATID", "death_date", "death_source"), "PATID", "inner")
