@@ -2,7 +2,7 @@
 
 import pytest
 
-from tidemark.jobs import codebooks, cohorts, extract
+from tidemark.jobs import codebooks, cohorts, events, extract
 from tidemark.jobs.sql import names, statement
 
 from compare import assert_same, duckdb_frame
@@ -11,6 +11,19 @@ JOBS = {
     "mimic_admissions": extract.mimic_admissions,
     "mimic_ed_stays": extract.mimic_ed_stays,
     "mimic_labs": extract.mimic_labs,
+    "mimic_medications": extract.mimic_medications,
+    "mimic_hosp_diagnoses": extract.mimic_hosp_diagnoses,
+    "mimic_ecgs": extract.mimic_ecgs,
+    "mimic_demographics": extract.mimic_demographics,
+    "mimic_event_build": events.mimic_event_build,
+    "event_summary": events.event_summary,
+    "select_events": events.select_events,
+    "cohort_filter": events.cohort_filter,
+    "limit_subjects": events.limit_subjects,
+    "timeline_order": events.timeline_order,
+    "mimic_ecg_lookback_flag": cohorts.mimic_ecg_lookback_flag,
+    "ecg_comorbidity_flags": cohorts.ecg_comorbidity_flags,
+    "disease_prevalence": cohorts.disease_prevalence,
     "ndc11_format": extract.ndc11_format,
     "ahs_ed_visits": extract.ahs_ed_visits,
     "ahs_diagnoses": extract.ahs_diagnoses,
