@@ -28,6 +28,11 @@ JOBS = {
     "ahs_ed_visits": extract.ahs_ed_visits,
     "ahs_diagnoses": extract.ahs_diagnoses,
     "ahs_procedures": extract.ahs_procedures,
+    "ahs_ecgs": extract.ahs_ecgs,
+    "ed_visit_details": extract.ed_visit_details,
+    "ed_stay_details": extract.ed_stay_details,
+    "ahs_ecg_lookback_flag": cohorts.ahs_ecg_lookback_flag,
+    "compare_sources": events.compare_sources,
     "code_vocabulary": codebooks.code_vocabulary,
     "mimic_codebook_load": codebooks.mimic_codebook_load,
     "codebook_from_table": codebooks.codebook_from_table,
@@ -61,7 +66,7 @@ JOBS = {
 
 
 def test_every_statement_has_a_job():
-    helpers = {"death_horizon_labels_all"}
+    helpers = {"death_horizon_labels_all", "ahs_event_times"}
     assert set(names()) - helpers <= set(JOBS)
 
 
