@@ -154,12 +154,12 @@ def stay_times(edstays: DataFrame) -> DataFrame:
 def diagnosis_descriptions(codes: DataFrame, codebook: DataFrame, kind: str = "diagnosis") -> DataFrame:
     """``(icd_version, code, description)`` for distinct diagnosis codes,
     looked up by longest prefix in the codebook of the same version."""
-    keyed = codes.select(
-        F.col("code"), F.concat(F.lit(f"{kind}_"), F.col("icd_version").cast("string")).alias("vocabulary"), "icd_version"
-    )
-    found = longest_prefix(keyed.select("code", "vocabulary"), codebook)
-    return keyed.select("code", "vocabulary", "icd_version").distinct().join(found, ["code", "vocabulary"], "left").select(
-        "icd_version", "code", clean_description(F.col("description")).alias("description")
+    keyed = codes.select("code", F.concat(F.lit(f"{kind}_"), F.col("icd_version").cast("string")).alias("vocabulary"))
+    found = longest_prefix(keyed, codebook)
+    return found.select(
+        F.substring_index(F.col("vocabulary"), "_", -1).cast("int").alias("icd_version"),
+        "code",
+        clean_description(F.col("description")).alias("description"),
     )
 
 
@@ -174,9 +174,10 @@ def mimic_hosp_diagnoses(diagnoses: DataFrame, admissions: DataFrame, codebook:
     dx = diagnoses.select(
         "subject_id", "hadm_id", "seq_num", "icd_version", strip(F.col("icd_code")).alias("code")
     ).filter((F.col("code") != "") & F.col("subject_id").isNotNull())
-    dx = dx.join(times, "hadm_id", "inner")
+    # Distinct codes come from the diagnoses alone (bounded by the coding
+    # system); they are described once and joined back.
     desc = diagnosis_descriptions(dx.select("code", "icd_version"), codebook)
-    dx = dx.join(desc, ["icd_version", "code"], "left")
+    dx = dx.join(times, "hadm_id", "inner").join(desc, ["icd_version", "code"], "left")
     return finish(
         single_event(
             dx,
