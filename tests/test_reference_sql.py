@@ -1,4 +1,7 @@
-"""Whole-table jobs compared with independent DuckDB statements."""
+"""Whole-table jobs compared with independent DuckDB statements, on a
+regular scale and on the small tables full of nulls, repeats and odd keys."""
+
+import os
 
 import pytest
 
@@ -70,10 +73,15 @@ def test_every_statement_has_a_job():
     assert set(names()) - helpers <= set(JOBS)
 
 
+NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_job_matches_reference_sql(spark, tables, name):
+def test_job_matches_reference_sql(spark, data_root, folder, name):
     if name not in names():
         pytest.skip("no reference statement")
+    tables = os.path.join(data_root, folder)
     ref = duckdb_frame(tables, statement(name))
     got = JOBS[name](spark, tables)
-    assert_same(got, ref, numeric=("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes"))
+    assert_same(got, ref, numeric=NUMERIC)

@@ -1,8 +1,8 @@
 -- 0/1 disease history flags per ECG row from its own code lists and recent hospital diagnoses.
 WITH r AS (SELECT *, row_number() OVER () AS rid FROM ecg_records),
-a AS (SELECT hadm_id, arg_min(admittime, pos) AS admittime, arg_min(dischtime, pos) AS dischtime
+a AS (SELECT hadm_id, arg_min_null(admittime, pos) AS admittime, arg_min_null(dischtime, pos) AS dischtime
       FROM (SELECT *, row_number() OVER () AS pos FROM admissions) WHERE hadm_id IS NOT NULL GROUP BY hadm_id),
-s AS (SELECT stay_id, arg_min(intime, pos) AS intime
+s AS (SELECT stay_id, arg_min_null(intime, pos) AS intime
       FROM (SELECT *, row_number() OVER () AS pos FROM edstays) WHERE stay_id IS NOT NULL GROUP BY stay_id),
 ra AS (
   SELECT r.*, least(r.ecg_time, s.intime, a.admittime) AS anchor_time,

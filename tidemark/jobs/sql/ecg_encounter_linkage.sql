@@ -12,9 +12,9 @@ l AS (
   WHERE ed_stay_id IS NULL AND ed_hadm_id IS NULL AND hosp_hadm_id IS NULL
 ),
 d AS (SELECT DISTINCT * FROM l),
-a AS (SELECT hadm_id, arg_min(admittime, pos) AS admittime, arg_min(dischtime, pos) AS dischtime
+a AS (SELECT hadm_id, arg_min_null(admittime, pos) AS admittime, arg_min_null(dischtime, pos) AS dischtime
       FROM (SELECT *, row_number() OVER () AS pos FROM admissions) GROUP BY hadm_id),
-s AS (SELECT stay_id, arg_min(intime, pos) AS intime, arg_min(outtime, pos) AS outtime
+s AS (SELECT stay_id, arg_min_null(intime, pos) AS intime, arg_min_null(outtime, pos) AS outtime
       FROM (SELECT *, row_number() OVER () AS pos FROM edstays) GROUP BY stay_id)
 SELECT d.subject_id, d.study_id, d.ecg_time, CAST(d.hadm_id AS BIGINT) AS hadm_id, a.admittime AS hosp_start_time,
        a.dischtime AS hosp_end_time, CAST(d.stay_id AS BIGINT) AS stay_id, s.intime AS ed_start_time, s.outtime AS ed_end_time

@@ -1,6 +1,6 @@
 -- Recorded date of death per subject reconciled with in-hospital death times.
 WITH p AS (
-  SELECT subject_id, arg_min(dod, pos) AS dod
+  SELECT subject_id, arg_min_null(dod, pos) AS dod
   FROM (SELECT *, row_number() OVER () AS pos FROM patients) WHERE subject_id IS NOT NULL GROUP BY subject_id
 ),
 h AS (

@@ -1,7 +1,7 @@
 -- Estimated birth and timeless sex events from the first patients row per subject.
 WITH f AS (
-  SELECT subject_id, arg_min(gender, pos) AS gender, arg_min(anchor_age, pos) AS anchor_age,
-         arg_min(anchor_year, pos) AS anchor_year, min(pos) AS first_pos
+  SELECT subject_id, arg_min_null(gender, pos) AS gender, arg_min_null(anchor_age, pos) AS anchor_age,
+         arg_min_null(anchor_year, pos) AS anchor_year, min(pos) AS first_pos
   FROM (SELECT *, row_number() OVER () AS pos FROM patients) WHERE subject_id IS NOT NULL GROUP BY subject_id
 ),
 g AS (SELECT f.*, regexp_replace(gender, '^\s+|\s+$', '', 'g') AS g FROM f)

@@ -1,6 +1,6 @@
 -- Hospital diagnosis events dated at admission, described by the longest codebook prefix of the same version.
 WITH a AS (
-  SELECT hadm_id, arg_min(admittime, pos) AS admittime
+  SELECT hadm_id, arg_min_null(admittime, pos) AS admittime
   FROM (SELECT *, row_number() OVER () AS pos FROM admissions) WHERE hadm_id IS NOT NULL GROUP BY hadm_id
 ),
 d AS (
