@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import ahs, codes, mimic
 from tidemark.sources.tables import conform
 

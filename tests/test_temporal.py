@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-from pyspark.sql import functions as F
-
 from tidemark.operators import temporal
 
 T0 = dt.datetime(2015, 6, 15, 12, 0, 0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import floor_days, fractional_days, minus_years, strip
 from tidemark.operators.ordering import first_per_key, with_position
-from tidemark.operators.temporal import bins_between, day_number, first_bin
+from tidemark.operators.temporal import bins_between, day_number
 from tidemark.sources.tables import order_struct
 
 # Disease history map: ICD-9 and ICD-10 code prefixes (upper case) per disease.
@@ -333,7 +333,7 @@ __all__ = [
     "split_by_fold",
     "first_holdout_ecg",
     "record_sets",
-    "first_bin",
+    "attach_deaths",
 ]
 
 

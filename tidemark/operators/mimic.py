@@ -26,7 +26,7 @@ from tidemark.functions.exprs import (
     strip,
 )
 from tidemark.functions.schema import is_valid_event
-from tidemark.operators.codes import longest_prefix, vocabulary
+from tidemark.operators.codes import longest_prefix
 from tidemark.operators.events import event_struct, explode_events, finish, single_event
 from tidemark.operators.ordering import file_position, first_per_key
 from tidemark.sources.tables import order_struct
@@ -412,6 +412,3 @@ def mimic_censor(censor: DataFrame) -> DataFrame:
         )
     )
 
-
-def vocabulary_of(codebook: DataFrame, name: str) -> DataFrame:
-    return vocabulary(codebook, name)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.schema import EVENT_COLUMNS, TIMELINE_KEYS
+from tidemark.functions.schema import TIMELINE_KEYS
 from tidemark.sources.fs import checkpoint_dir
 
 
@@ -77,13 +77,3 @@ def file_position(df: DataFrame, name: str = "_pos") -> DataFrame:
     """Number rows 1.. in file order (needs the ``_file``/``_row`` ordinal)."""
     return with_position(df, [F.col("_file").asc(), F.col("_row").asc()], name)
 
-
-__all__ = [
-    "EVENT_COLUMNS",
-    "first_per_key",
-    "with_position",
-    "timeline_keys",
-    "timeline_order",
-    "sort_timeline",
-    "file_position",
-]

@@ -157,6 +157,7 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
     ],
 }
 
+
 def _cast(col: Column, src: T.DataType, target: str, name: str) -> Column:
     if target == TS:
         if isinstance(src, T.TimestampNTZType):
