@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tidemark.operators import ahs, codes, mimic
 from tidemark.sources.tables import conform
 
@@ -177,3 +179,34 @@ def test_fixed_width_codebook_matches_direct_parse(spark):
         if parsed:
             want[parsed[0]] = parsed[1]
     assert got == want
+
+
+def test_sequence_fallback_numbers_within_visit(spark):
+    from tidemark.operators.mimic import with_sequence
+
+    rows = spark.createDataFrame(
+        [(1, 10, T0, "B"), (1, 10, T0 - dt.timedelta(days=1), "A"), (1, 11, T0, "C"), (2, 10, T0, "D")],
+        "subject_id bigint, hadm_id bigint, chartdate timestamp_ntz, icd_code string",
+    )
+    got = {r["icd_code"]: r["seq_num"] for r in with_sequence(rows, "chartdate").collect()}
+    assert got == {"A": 1, "B": 2, "C": 1, "D": 1}
+    named = rows.withColumn("diag_seq", F.lit("7"))
+    assert {r["seq_num"] for r in with_sequence(named, "chartdate").collect()} == {7}
+
+
+def test_missing_optional_table_reads_empty(spark, tmp_path):
+    from tidemark.sources.tables import read_table
+
+    df = read_table(spark, str(tmp_path / "absent.parquet"), "labevents", missing_ok=True)
+    assert df.count() == 0 and "valuenum" in df.columns
+
+
+def test_codebook_from_delimited_file(spark, tmp_path):
+    path = tmp_path / "book.tsv"
+    path.write_text("CODE\tDesc\nA01\tFirst\n B02 \t Second \nA01\tFirst, revised\n\tno code\n", encoding="utf-8")
+    book = {r["code"]: r["description"] for r in codes.codebook_from_file(spark, str(path), "code", "DESC", "\t").collect()}
+    assert book == {"A01": "First, revised", "B02": "Second"}
+    bare = tmp_path / "bare.csv"
+    bare.write_text('X1,"Quoted, text"\nX2,Plain\n', encoding="utf-8")
+    book = {r["code"]: r["description"] for r in codes.codebook_from_file(spark, str(bare), header=False).collect()}
+    assert book == {"X1": "Quoted, text", "X2": "Plain"}

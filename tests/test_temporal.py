@@ -134,3 +134,21 @@ def test_linkage_golden(spark):
     stays = spark.createDataFrame([(1, 101, T0, T0, "s", 0)], "subject_id bigint, stay_id bigint, intime timestamp_ntz, outtime timestamp_ntz, _file string, _row bigint")
     got = {(r["hadm_id"], r["stay_id"]) for r in temporal.link_encounters(recs, adm, stays).collect()}
     assert got == {(201, 101), (202, None), (None, None), (204, 104), (205, 105), (305, None)}
+
+
+def test_history_flag_counts_matching_claims(spark):
+    ecg = spark.createDataFrame([(1, "e1", dt.datetime(2020, 3, 1), "1_a"), (2, "e2", dt.datetime(2020, 3, 1), "2_a")],
+                                "PATID bigint, ecgId string, dateAcquired timestamp_ntz, episode_order string")
+    episodes = spark.createDataFrame(
+        [("1_a", 1, dt.datetime(2020, 2, 28), dt.datetime(2020, 3, 5)), ("2_a", 2, dt.datetime(2020, 2, 28), dt.datetime(2020, 3, 5))],
+        "episode_order string, PATID bigint, start_date timestamp_ntz, end_date timestamp_ntz",
+    )
+    claims = spark.createDataFrame(
+        [(1, dt.datetime(2016, 1, 1), "4019", None, None), (2, dt.datetime(2014, 1, 1), "4019", None, None),
+         (2, dt.datetime(2019, 1, 1), "250", None, None)],
+        "PATID bigint, SE_END_DATE timestamp_ntz, HLTH_DX_ICD9X_CODE_1 string, HLTH_DX_ICD9X_CODE_2 string, HLTH_DX_ICD9X_CODE_3 string",
+    )
+    none = spark.createDataFrame([], "episode_order string")
+    flags = temporal.history_flag(ecg, episodes, none, claims=temporal.claim_evidence(claims, "^40[1-5]"))
+    assert {r["ecgId"]: r["has_history"] for r in flags.collect()} == {"e1": True, "e2": False}
+    assert temporal.claim_evidence(claims, "").count() == 0

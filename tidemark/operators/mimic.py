@@ -45,6 +45,26 @@ def _sid(col="subject_id"):
     return F.col(col).cast("string")
 
 
+# Sequence-number columns recognised in coded tables, in order of preference.
+SEQUENCE_COLUMNS = ("seq_num", "sequence_num", "diag_seq", "proc_seq", "dx_sequence", "procedure_sequence", "seq")
+
+
+def with_sequence(df: DataFrame, time_col: str) -> DataFrame:
+    """``df`` with ``seq_num``: the first sequence column present, else rows
+    numbered from 1 by time within subject and visit (admission, else stay,
+    else time).  Visits are small groups, so the numbering window is bounded.
+    """
+    for name in SEQUENCE_COLUMNS:
+        if name in df.columns:
+            return df.withColumn("seq_num", F.col(name).try_cast("int"))
+    from pyspark.sql import Window
+
+    visit = [c for c in ("hadm_id", "stay_id") if c in df.columns]
+    visit_key = F.coalesce(*[F.col(c).cast("string") for c in visit]) if visit else F.col(time_col).cast("string")
+    w = Window.partitionBy(F.col("subject_id"), visit_key).orderBy(F.col(time_col).asc_nulls_last(), F.col("icd_code"))
+    return df.withColumn("seq_num", F.row_number().over(w))
+
+
 def mimic_admissions(admissions: DataFrame, with_class: bool = False) -> DataFrame:
     """Two events per admission row: start at ``admittime``, end at ``dischtime``.
 
@@ -200,6 +220,11 @@ def mimic_ed_diagnoses(ed_diagnoses: DataFrame, edstays: DataFrame, codebook: Da
     stay's.  Text priority: ``icd_title``, then the codebook description.
     """
     stays = stay_times(edstays).select("stay_id", F.col("subject_id").alias("_stay_subject"), "intime")
+    if not any(c in ed_diagnoses.columns for c in SEQUENCE_COLUMNS):
+        timed = ed_diagnoses.join(stays.select("stay_id", F.col("intime").alias("_t")), "stay_id", "left")
+        ed_diagnoses = with_sequence(timed, "_t").drop("_t")
+    else:
+        ed_diagnoses = with_sequence(ed_diagnoses, "stay_id")
     cols = set(ed_diagnoses.columns)
     dx = ed_diagnoses.select(
         F.col("stay_id").cast("bigint").alias("stay_id"),
@@ -231,7 +256,7 @@ def mimic_procedures(procedures: DataFrame, codebook: DataFrame) -> DataFrame:
     ``procedures`` has ``subject_id, hadm_id, seq_num, chartdate, icd_code,
     icd_version``; descriptions come from the ``procedure_N`` vocabularies.
     """
-    px = procedures.select(
+    px = with_sequence(procedures, "chartdate").select(
         F.col("subject_id").cast("bigint").alias("subject_id"),
         F.col("seq_num").cast("int").alias("seq_num"),
         F.col("chartdate").cast("timestamp_ntz").alias("chartdate"),

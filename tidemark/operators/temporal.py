@@ -173,9 +173,27 @@ def matching_episodes(dad: DataFrame, ed: DataFrame, pattern: str) -> DataFrame:
     return hits(dad, 25).unionByName(hits(ed, 10)).filter(F.col("episode_order").isNotNull()).distinct()
 
 
-def history_flag(ecg: DataFrame, episodes: DataFrame, evidence_episodes: DataFrame, years: int = 5) -> DataFrame:
+def claim_evidence(claims: DataFrame, pattern: str, columns=("HLTH_DX_ICD9X_CODE_1", "HLTH_DX_ICD9X_CODE_2", "HLTH_DX_ICD9X_CODE_3")) -> DataFrame:
+    """Claim end dates ``(PATID, _s, _e)`` of claims with a code matching
+    ``pattern`` (unanchored; empty matches nothing), as point intervals."""
+    present = [c for c in columns if c in claims.columns]
+    if not present:
+        raise ValueError("the claims table has none of the diagnosis code columns")
+    if not pattern:
+        return claims.sparkSession.createDataFrame([], "PATID bigint, _s timestamp_ntz, _e timestamp_ntz")
+    hit = F.exists(F.array(*[F.col(c).cast("string") for c in present]), lambda c: c.rlike(pattern))
+    return claims.filter(hit & F.col("SE_END_DATE").isNotNull()).select(
+        F.col("PATID").cast("bigint").alias("PATID"),
+        F.col("SE_END_DATE").cast("timestamp_ntz").alias("_s"),
+        F.col("SE_END_DATE").cast("timestamp_ntz").alias("_e"),
+    ).distinct()
+
+
+def history_flag(ecg: DataFrame, episodes: DataFrame, evidence_episodes: DataFrame, years: int = 5,
+                 claims: DataFrame | None = None) -> DataFrame:
     """ECG rows with ``has_history``: an evidence episode of the same subject
-    overlaps ``[dateAcquired - years, end_date of the ECG's episode]``."""
+    overlaps ``[dateAcquired - years, end_date of the ECG's episode]``, or a
+    matching claim (see :func:`claim_evidence`) ended inside that window."""
     ends = first_per_key(episodes, "episode_order", F.col("start_date"), ["end_date"]).select(
         "episode_order", F.col("end_date").alias("_hi")
     )
@@ -186,6 +204,8 @@ def history_flag(ecg: DataFrame, episodes: DataFrame, evidence_episodes: DataFra
     ev = episodes.join(evidence_episodes, "episode_order", "left_semi").filter(
         F.col("start_date").isNotNull() & F.col("end_date").isNotNull()
     ).select("PATID", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")).distinct()
+    if claims is not None:
+        ev = ev.unionByName(claims).distinct()
     w = windows.withColumn("_bin", F.explode(bins_between(F.col("_lo"), F.col("_hi"))))
     v = ev.withColumn("_bin", F.explode(bins_between(F.col("_s"), F.col("_e"))))
     hit = w.join(v, ["PATID", "_bin"]).filter((F.col("_s") <= F.col("_hi")) & (F.col("_e") >= F.col("_lo")))

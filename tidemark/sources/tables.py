@@ -212,8 +212,25 @@ def read_raw(spark: SparkSession, path: str, with_order: bool = False) -> DataFr
     return df
 
 
-def read_table(spark: SparkSession, path: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read raw table ``name`` from ``path`` with its declared schema."""
+def empty_table(spark: SparkSession, name: str, with_order: bool = False) -> DataFrame:
+    """An empty table with the declared columns of ``name``."""
+    ddl = ", ".join(f"`{c}` {kind}" for c, kind, _ in TABLE_COLUMNS[name])
+    if with_order:
+        ddl += ", _file string, _row bigint"
+    return spark.createDataFrame([], ddl)
+
+
+def read_table(spark: SparkSession, path: str, name: str, with_order: bool = False, missing_ok: bool = False) -> DataFrame:
+    """Read raw table ``name`` from ``path`` with its declared schema.
+
+    With ``missing_ok`` an absent path reads as an empty table instead of
+    failing (for optional inputs of a build).
+    """
+    if missing_ok:
+        from tidemark.sources.fs import exists
+
+        if not exists(spark, path):
+            return empty_table(spark, name, with_order)
     return conform(read_raw(spark, path, with_order), name)
 
 
