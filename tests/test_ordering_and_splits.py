@@ -68,3 +68,14 @@ def test_horizon_labels_boundaries(spark):
     got = {(r["patient_id"], r["horizon_days"]): r["death_label"] for r in cohorts.horizon_labels(df).collect()}
     assert got[(1, 30)] == 1 and got[(2, 30)] == 1 and got[(3, 30)] == 0 and got[(4, 30)] == 1
     assert (5, 30) not in got and (6, 30) not in got and got[(3, 365)] == 1
+
+
+def test_file_position_across_files_and_blocks(spark):
+    from tidemark.operators.ordering import file_position
+
+    rows = [(f, i, (i * 7 + len(f)) % 5) for f in ("b.parquet", "a.parquet", "c.parquet") for i in range(0, 23)]
+    df = spark.createDataFrame(rows, "_file string, _row bigint, v int").repartition(4)
+    kept = df.filter(F.col("v") != 0)
+    got = {(r["_file"], r["_row"]): r["p"] for r in file_position(kept, "p", block_rows=4).collect()}
+    ordered = sorted((f, i) for f, i, v in rows if v != 0)
+    assert got == {key: n for n, key in enumerate(ordered, start=1)}

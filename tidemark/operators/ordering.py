@@ -8,6 +8,9 @@ Two patterns recur in the reference semantics and both must scale:
 * "the 1-based position of each row in some total order" is a distributed
   ``zipWithIndex``: a range-partitioned sort, a per-partition row count, and a
   running offset over the (small, one-row-per-partition) count table.
+* positions in file order need no sort at all: the file-order ordinal is
+  deterministic, so block counts, their running sum and a window within
+  fixed-size blocks number the rows.
 """
 
 from __future__ import annotations
@@ -73,7 +76,22 @@ def sort_timeline(events: DataFrame) -> DataFrame:
     return events.orderBy(*timeline_keys(events))
 
 
-def file_position(df: DataFrame, name: str = "_pos") -> DataFrame:
-    """Number rows 1.. in file order (needs the ``_file``/``_row`` ordinal)."""
-    return with_position(df, [F.col("_file").asc(), F.col("_row").asc()], name)
+def file_position(df: DataFrame, name: str = "_pos", block_rows: int = 1 << 20) -> DataFrame:
+    """Number rows 1.. in file order (needs the ``_file``/``_row`` ordinal).
 
+    File order is deterministic, so no sort or checkpoint is needed: rows are
+    grouped in blocks of ``block_rows`` consecutive row indexes of a file;
+    each block's first position is a running sum over the per-block counts
+    (one small row per block), and rows are numbered within their block by a
+    window whose partitions hold at most ``block_rows`` rows.
+    """
+    cols = df.columns
+    keyed = df.withColumn("_blk", F.floor(F.col("_row") / F.lit(block_rows)))
+    counts = keyed.groupBy("_file", "_blk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_file", "_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_file", "_blk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_file", "_blk").orderBy("_row")
+    ranked = keyed.withColumn("_r", F.row_number().over(within))
+    return ranked.join(offsets, ["_file", "_blk"]).select(
+        *[F.col(c) for c in cols], (F.col("_off") + F.col("_r")).cast("bigint").alias(name)
+    )
