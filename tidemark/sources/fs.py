@@ -98,6 +98,14 @@ def read_json(spark: SparkSession, path: str):
     return json.loads(read_text(spark, path))
 
 
+def size_bytes(spark: SparkSession, path: str) -> int:
+    """Total bytes of the files below ``path`` (0 if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return 0
+    return int(fs.getContentSummary(p).getLength())
+
+
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty if it does not exist)."""
     fs, p = _fs(spark, path)
