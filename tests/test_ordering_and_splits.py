@@ -79,3 +79,25 @@ def test_file_position_across_files_and_blocks(spark):
     got = {(r["_file"], r["_row"]): r["p"] for r in file_position(kept, "p", block_rows=4).collect()}
     ordered = sorted((f, i) for f, i, v in rows if v != 0)
     assert got == {key: n for n, key in enumerate(ordered, start=1)}
+
+
+def test_death_sources_by_priority(spark):
+    t = dt.datetime(2015, 1, 1)
+    subjects = spark.createDataFrame([(1,), (2,), (3,), (4,)], "PATID bigint")
+    vital = spark.createDataFrame([(1.0, t, "v", 0)], "PATID double, DETHDATE timestamp_ntz, _file string, _row bigint")
+    registry = spark.createDataFrame(
+        [(1.0, "1", None, t + dt.timedelta(days=5), "r", 0), (2.0, "0", " Died ", t + dt.timedelta(days=9), "r", 1),
+         (3.0, "0", "moved", t, "r", 2)],
+        "PATID double, DEATH_IND string, PERS_REAP_END_RSN_CODE_GRP string, PERS_REAP_END_DT timestamp_ntz, _file string, _row bigint",
+    )
+    dad = spark.createDataFrame(
+        [(2.0, " 7", t, "d", 0), (3.0, "07", t, "d", 1), (3.0, "10", t + dt.timedelta(days=3), "d", 2),
+         (3.0, "8", t - dt.timedelta(days=3), "d", 3)],
+        "PATID double, DISP string, DISDATE_DT timestamp_ntz, _file string, _row bigint",
+    )
+    sources = [("vital_status", cohorts.vital_status_deaths(vital)), ("registry", cohorts.registry_deaths(registry))]
+    got = {r["PATID"]: (r["death_source"], r["death_date"]) for r in cohorts.ahs_death_table(subjects, dad, sources).collect()}
+    assert got[1] == ("vital_status", t)
+    assert got[2] == ("registry", t + dt.timedelta(days=9))
+    assert got[3] == ("DAD", t + dt.timedelta(days=3))  # the first dated row in file order, not the earliest
+    assert got[4] == (None, None)

@@ -194,6 +194,32 @@ def subject_universe(*tables: DataFrame) -> DataFrame:
     return ids.filter(F.col("PATID").isNotNull()).distinct()
 
 
+def _first_present(df: DataFrame, names):
+    return next((c for c in names if c in df.columns), None)
+
+
+def vital_status_deaths(vital: DataFrame) -> DataFrame:
+    """Death evidence from vital status: ``DEATHDATE`` (or ``DETHDATE``).
+    Needs the file-order columns; returns ``PATID, death_date, _file, _row``."""
+    col = _first_present(vital, ("DEATHDATE", "DETHDATE"))
+    date = F.col(col).cast("timestamp_ntz") if col else F.lit(None).cast("timestamp_ntz")
+    return vital.select(F.col("PATID").cast("bigint").alias("PATID"), date.alias("death_date"), "_file", "_row")
+
+
+def registry_deaths(registry: DataFrame) -> DataFrame:
+    """Death evidence from the person registry: rows with ``DEATH_IND`` 1 or
+    an end reason of ``died`` (any case), dated by the registry end date."""
+    col = _first_present(registry, ("PERS_REAP_END_DATE", "PERS_REAP_END_DT", "PERS_REAP_END"))
+    if col is None or "DEATH_IND" not in registry.columns:
+        return registry.sparkSession.createDataFrame([], "PATID bigint, death_date timestamp_ntz, _file string, _row bigint")
+    died = F.coalesce(F.col("DEATH_IND").cast("string").try_cast("double") == 1, F.lit(False))
+    if "PERS_REAP_END_RSN_CODE_GRP" in registry.columns:
+        died = died | F.coalesce(F.lower(F.trim(F.col("PERS_REAP_END_RSN_CODE_GRP"))) == "died", F.lit(False))
+    return registry.filter(died).select(
+        F.col("PATID").cast("bigint").alias("PATID"), F.col(col).cast("timestamp_ntz").alias("death_date"), "_file", "_row"
+    )
+
+
 def ahs_death_table(subjects: DataFrame, dad: DataFrame, sources=None) -> DataFrame:
     """One death date and source per subject, by source priority.
 
