@@ -101,3 +101,14 @@ def test_death_sources_by_priority(spark):
     assert got[2] == ("registry", t + dt.timedelta(days=9))
     assert got[3] == ("DAD", t + dt.timedelta(days=3))  # the first dated row in file order, not the earliest
     assert got[4] == (None, None)
+
+
+def test_feature_table_lists_native_or_json(spark, tmp_path):
+    from tidemark.sources.sinks import write_feature_table
+
+    df = spark.createDataFrame([("e1", ["A", "B"]), ("e2", [])], "episode_order string, dx_codes array<string>")
+    write_feature_table(df, str(tmp_path / "native"))
+    write_feature_table(df, str(tmp_path / "json"), lists_as_json=True)
+    native = {r[0]: list(r[1]) for r in spark.read.parquet(str(tmp_path / "native")).collect()}
+    text = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / "json")).collect()}
+    assert native == {"e1": ["A", "B"], "e2": []} and text == {"e1": '["A","B"]', "e2": "[]"}

@@ -14,12 +14,13 @@ from tidemark.functions.exprs import unwrap_id
 from tidemark.jobs.events import ahs_events, mimic_events
 from tidemark.operators import audit, cohorts, temporal
 from tidemark.sources import fs
+from tidemark.sources.sinks import write_feature_table
 from tidemark.sources.tables import load
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     out = fs.fresh_dir(spark, name)
-    df.write.parquet(out)
+    write_feature_table(df, out)
     return spark.read.parquet(out)
 
 
