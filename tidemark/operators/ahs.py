@@ -7,8 +7,6 @@ structs, so each source row is read once and no self-union is planned.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +33,8 @@ ECG_TABLE = "AHS_ECG"
 ECG_MEASUREMENTS_TABLE = "Globalmeasurements"
 LAB_TABLE = "rmt22884_lab"
 PIN_TABLE = "PIN"
-CENSOR_DATE = dt.datetime(2021, 9, 30)
+# End of follow-up for subjects without a recorded death.
+CENSOR_DATE = "2021-09-30 00:00:00"
 
 # Admission categories kept as they are; anything else is "Unknown".
 ADMIT_CATEGORIES = ("N", "U", "L")
@@ -294,7 +293,7 @@ def ahs_censor(deaths: DataFrame) -> DataFrame:
         single_event(
             deaths.filter(F.col("PATID").isNotNull()),
             subject_id=sid,
-            time=F.coalesce(F.col("death_date"), F.lit(CENSOR_DATE).cast("timestamp_ntz")),
+            time=F.coalesce(F.col("death_date"), F.lit(CENSOR_DATE).try_cast("timestamp_ntz")),
             event_type="demographics.death",
             code=F.when(dead, F.lit("MEDS_DEATH")).otherwise(F.lit("MEDS_CENSOR")),
             code_system="MEDS",

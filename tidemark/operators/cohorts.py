@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +23,8 @@ HOLDOUT_FOLDS = (0, 2, 4, 6, 9, 10, 14, 17)
 # Dispositions that record a death in an abstract (exact trimmed text).
 DEATH_DISPOSITIONS = ("7", "8", "10", "11")
 
-CENSOR_DATE = dt.datetime(2021, 9, 30)
+# End of follow-up for subjects without a recorded death.
+CENSOR_DATE = "2021-09-30 00:00:00"
 
 
 # --------------------------------------------------------------------------
@@ -282,7 +281,7 @@ def ecg_outcomes(ecg: DataFrame, deaths: DataFrame, censor_date=CENSOR_DATE) ->
     return j.select(
         F.col("PATID").alias("patient_id"),
         F.col("dateAcquired").alias("ecg_time"),
-        F.coalesce(F.col("death_date"), F.lit(censor_date).cast("timestamp_ntz")).alias("event_time"),
+        F.coalesce(F.col("death_date"), F.lit(str(censor_date)).try_cast("timestamp_ntz")).alias("event_time"),
         F.col("death_date").isNotNull().alias("death_event"),
     )
 
