@@ -36,3 +36,16 @@ def test_cohort_build_keeps_only_cohort(spark, tables):
     ids = {str(r[0]) for r in cohort.distinct().collect()}
     assert {r[0] for r in built.select("subject_id").distinct().collect()} <= ids
     same_rows(built, events.cohort_filter(spark, tables))
+
+
+def test_approx_subjects_within_five_percent(spark, tables):
+    from tidemark.operators.audit import approx_subjects_per_component
+    from tidemark.plans.build import component_of
+
+    ev = events.mimic_events(spark, tables)
+    approx = {r["component"]: r["approx_subjects"] for r in approx_subjects_per_component(ev).collect()}
+    exact = {r[0]: r[1] for r in ev.groupBy(component_of(F.col("event_type")).alias("c"))
+             .agg(F.count_distinct("subject_id")).collect() if r[0] is not None}
+    assert set(approx) == set(exact)
+    for k, n in exact.items():
+        assert abs(approx[k] - n) <= 0.05 * n
