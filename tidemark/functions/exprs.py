@@ -17,12 +17,13 @@ NULL_TOKENS = ("", "nan", "NaN", "None", "<NA>")
 # ``nan`` and ``Infinity`` are not numbers).
 NUMBER_PATTERN = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"
 
-_WS = r"^\s+|\s+$"
+# White space removed from both ends of text (tabs and newlines too).
+WHITESPACE = " \t\n\r\x0b\x0c"
 
 
 def strip(col: Column) -> Column:
     """Trim all white space (tabs and newlines too, unlike ``trim``)."""
-    return F.regexp_replace(col, _WS, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def clean_text(col: Column) -> Column:

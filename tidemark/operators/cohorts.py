@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import floor_days, fractional_days, minus_years, strip
@@ -248,9 +248,10 @@ def death_audit(deaths: DataFrame) -> DataFrame:
     counts = deaths.groupBy(F.coalesce(F.col("death_source"), F.lit("none")).alias("death_source")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    total = Window.partitionBy(F.lit(1))
-    # One row per source: a handful of rows, so a global window is harmless.
-    return counts.select("death_source", F.col("n").cast("bigint"), (F.col("n") / F.sum("n").over(total)).alias("share"))
+    total = deaths.count()
+    return counts.select(
+        "death_source", F.col("n").cast("bigint"), (F.col("n") / F.lit(total) if total else F.lit(0.0)).cast("double").alias("share")
+    )
 
 
 def horizon_labels(outcomes: DataFrame, horizons=(30, 365), keep_censored: bool = False) -> DataFrame:
