@@ -49,3 +49,29 @@ def test_approx_subjects_within_five_percent(spark, tables):
     assert set(approx) == set(exact)
     for k, n in exact.items():
         assert abs(approx[k] - n) <= 0.05 * n
+
+
+def test_ahs_admissions_match_direct_computation(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from tidemark.operators.ahs import DISPOSITION_LABELS
+
+    for folder in ("sf0.01", "odd"):
+        tables = os.path.join(data_root, folder)
+        dad = pd.read_parquet(os.path.join(tables, "dad.parquet"))
+        want = []
+        for row in dad.itertuples(index=False):
+            if pd.isna(row.PATID):
+                continue
+            sid = str(int(row.PATID))
+            cat = row.ADMITCAT if row.ADMITCAT in ("N", "U", "L") else "Unknown"
+            disp = DISPOSITION_LABELS.get(row.DISP, "Unknown") if isinstance(row.DISP, str) else "Unknown"
+            start = None if pd.isna(row.ADMITDATE_DT) else row.ADMITDATE_DT.to_pydatetime()
+            end = None if pd.isna(row.DISDATE_DT) else row.DISDATE_DT.to_pydatetime()
+            want += [(sid, str(start), "encounter.start", "ADMIT//HOSP//" + cat),
+                     (sid, str(end), "encounter.end", "DISCHARGE//HOSP//" + disp)]
+        got = [(r["subject_id"], str(r["time"]), r["event_type"], r["code"])
+               for r in extract.ahs_admissions(spark, tables).collect()]
+        assert sorted(got) == sorted(want), folder
