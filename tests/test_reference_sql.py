@@ -36,6 +36,11 @@ JOBS = {
     "ed_stay_details": extract.ed_stay_details,
     "ahs_ecg_lookback_flag": cohorts.ahs_ecg_lookback_flag,
     "compare_sources": events.compare_sources,
+    "examples_per_prefix": events.examples_per_prefix,
+    "top_values": events.top_values,
+    "top_code_prefixes": events.top_code_prefixes,
+    "patient_timeline": events.patient_timeline,
+    "validate_dataset": events.validate_dataset,
     "code_vocabulary": codebooks.code_vocabulary,
     "mimic_codebook_load": codebooks.mimic_codebook_load,
     "codebook_from_table": codebooks.codebook_from_table,
