@@ -49,6 +49,9 @@ JOBS = {
     "code_exists": codebooks.code_exists,
     "merge_codebooks": codebooks.merge_codebooks,
     "search_codebook": codebooks.search_codebook,
+    "codebook_export": codebooks.codebook_export,
+    "describe_routed": codebooks.describe_routed,
+    "lookup_coverage": codebooks.lookup_coverage,
     "profile_codebook": codebooks.profile_codebook,
     "mimic_death_table": cohorts.mimic_death_table,
     "death_time_disagreements": cohorts.death_time_disagreements,
@@ -78,7 +81,7 @@ def test_every_statement_has_a_job():
     assert set(names()) - helpers <= set(JOBS)
 
 
-NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct")
+NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct", "hit_rate")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
