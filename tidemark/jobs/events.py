@@ -8,8 +8,6 @@ return what they read back.
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,6 @@ from tidemark.plans import build, store
 from tidemark.sources import fs
 from tidemark.sources.tables import load
 
-log = logging.getLogger(__name__)
-
 BUCKETS = 256
 
 
@@ -40,8 +36,8 @@ def _build_and_write(spark, tables_dir, source, name):
     events = build.union_events(build.build_events(spark, tables_dir, source))
     build.write_flat(events, out)
     written = spark.read.parquet(out)
-    for row in build.event_summary(written).collect():
-        log.info("%s %s: %s rows, %s subjects", source, row["component"], row["rows"], row["subjects"])
+    # Report rows and distinct subjects per component of this build.
+    build.event_summary(written).orderBy("component").show(truncate=False)
     return written
 
 
