@@ -28,6 +28,8 @@ JOBS = {
     "ecg_comorbidity_flags": cohorts.ecg_comorbidity_flags,
     "disease_prevalence": cohorts.disease_prevalence,
     "ndc11_format": extract.ndc11_format,
+    "lab_value_profile": extract.lab_value_profile,
+    "admission_interval_audit": extract.admission_interval_audit,
     "ahs_ed_visits": extract.ahs_ed_visits,
     "ahs_diagnoses": extract.ahs_diagnoses,
     "ahs_procedures": extract.ahs_procedures,
@@ -81,7 +83,7 @@ def test_every_statement_has_a_job():
     assert set(names()) - helpers <= set(JOBS)
 
 
-NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct", "hit_rate")
+NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct", "hit_rate", "min_value", "max_value")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

@@ -92,3 +92,17 @@ def ndc11_format(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     ndc = load(spark, tables_dir, "prescriptions").select("ndc").filter(F.col("ndc").isNotNull()).distinct()
     return ndc.select("ndc", ndc11(F.col("ndc")).alias("ndc11"))
+
+
+def lab_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each lab code's results parsed into values, comparators and units."""
+    from tidemark.operators.audit import lab_value_profile as profile
+
+    return profile(mimic_labs(spark, tables_dir))
+
+
+def admission_interval_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inverted, missing and repeated admission times and death times."""
+    from tidemark.operators.audit import admission_interval_audit as audit
+
+    return audit(load(spark, tables_dir, "admissions"))
