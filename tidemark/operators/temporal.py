@@ -135,7 +135,11 @@ def episode_history(episodes: DataFrame, evidence: DataFrame, days: int = 1825,
     ep = ep.withColumn("_ebin0", first_bin(F.col("_wlo"), F.col("_whi"))).withColumn(
         "_bin", F.explode(bins_between(F.col("_wlo"), F.col("_whi")))
     )
-    ev = evidence.withColumn("_vbin0", first_bin(F.col("lo"), F.col("hi"))).withColumn(
+    # Rows of one encounter interval (repeats, split abstracts) pair once.
+    ev = evidence.groupBy("PATID", "ev_episode", "lo", "hi", "kind").agg(
+        F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes")
+    )
+    ev = ev.withColumn("_vbin0", first_bin(F.col("lo"), F.col("hi"))).withColumn(
         "_bin", F.explode(bins_between(F.col("lo"), F.col("hi")))
     )
     j = ep.join(ev, ["PATID", "_bin"])
