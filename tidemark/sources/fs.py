@@ -75,6 +75,34 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not move {tmp} to {path}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a new small text file atomically; fail if ``path`` exists.
+
+    The text goes to a sibling first and is then renamed to a name that does
+    not exist yet, which readers see either whole or not at all.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    tmp = _jvm(spark).org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        fs.delete(tmp, False)
+        raise FileExistsError(path)
+
+
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files directly below ``path`` (empty if it does not exist)."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     fs, p = _fs(spark, path)
     stream = fs.open(p)
