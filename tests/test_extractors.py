@@ -210,3 +210,27 @@ def test_codebook_from_delimited_file(spark, tmp_path):
     bare.write_text('X1,"Quoted, text"\nX2,Plain\n', encoding="utf-8")
     book = {r["code"]: r["description"] for r in codes.codebook_from_file(spark, str(bare), header=False).collect()}
     assert book == {"X1": "Quoted, text", "X2": "Plain"}
+
+
+def test_parse_composite_codes(spark):
+    df = spark.createDataFrame(
+        [("DIAGNOSIS//ICD10CA//M1000",), (" procedure // cci // 1VG52HA ",), ("DIAGNOSIS/ICD10CA/M1000",),
+         ("DIAGNOSIS//ICD-10-CA//",), ("A00.0",), ("diagnosis//Icd_10_ca//B20",)],
+        "c string",
+    )
+    got = [r[0] for r in df.select(codes.parse_composite(F.col("c"))).collect()]
+    assert tuple(got[0]) == ("DIAGNOSIS", "icd10ca", "M1000")
+    assert tuple(got[1]) == ("PROCEDURE", "cci", "1VG52HA")
+    assert got[2] is None and got[3] is None and got[4] is None
+    assert tuple(got[5]) == ("DIAGNOSIS", "icd10ca", "B20")
+
+
+def test_routing_by_system_name(spark):
+    book = spark.createDataFrame(
+        [("icd10ca", "M100", "Gout", 1), ("diagnosis_10", "M1000", "Other", 2)],
+        "vocabulary string, code string, description string, ordinal bigint",
+    )
+    ev = spark.createDataFrame([("DIAGNOSIS//ICD-10-CA//M1000",), ("DIAGNOSIS//XYZ//M1000",)], "code string")
+    out = {r["code"]: (r["vocabulary"], r["description"]) for r in codes.describe_routed(ev, book, ["icd10ca", "diagnosis_10"]).collect()}
+    assert out["DIAGNOSIS//ICD-10-CA//M1000"] == ("icd10ca", "Gout")
+    assert out["DIAGNOSIS//XYZ//M1000"] == ("diagnosis_10", "Other")
