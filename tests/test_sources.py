@@ -1,4 +1,4 @@
-"""Raw tables read through their column contracts."""
+"""Raw tables read through their declared columns."""
 
 import datetime as dt
 

@@ -1,6 +1,6 @@
 """Orderings: first row per key, global positions, timeline order.
 
-Two patterns recur in the reference semantics and both must scale:
+Two patterns recur in the jobs and both must scale:
 
 * "the first row per key in file order" is a grouped ``min_by`` over the
   file-order ordinal.  It is an aggregate, so Spark combines partially on the

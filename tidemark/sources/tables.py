@@ -1,6 +1,6 @@
 """Raw hospital tables, read with a declared schema.
 
-Each table has a column contract: required columns must exist (the read
+Each table has a declared column list: required columns must exist (the read
 fails early, naming them), optional columns are used when present and become
 typed nulls otherwise.  Ids and times are cast explicitly; a value that does
 not cast becomes null instead of failing the job.
