@@ -1,5 +1,7 @@
 """Extractors on small hand-built tables with odd rows."""
 
+# Every patient, stay, code and time in this file is made up for the tests.
+
 import datetime as dt
 
 from pyspark.sql import functions as F

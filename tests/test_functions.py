@@ -1,5 +1,7 @@
 """Column expressions on small hand-built rows, odd values included."""
 
+# Every patient, stay, code and time in this file is made up for the tests.
+
 import datetime as dt
 
 import pytest

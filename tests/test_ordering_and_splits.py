@@ -1,5 +1,7 @@
 """Positions, first rows per key, subject limits and splits."""
 
+# Every patient, stay, code and time in this file is made up for the tests.
+
 import datetime as dt
 import tempfile
 

@@ -1,5 +1,7 @@
 """Raw tables read through their declared columns."""
 
+# Every patient, stay, code and time in this file is made up for the tests.
+
 import datetime as dt
 
 import pytest

@@ -1,5 +1,7 @@
 """Time-window joins against brute-force loops over small made-up rows."""
 
+# Every patient, stay, code and time in this file is made up for the tests.
+
 import datetime as dt
 import random
 
