@@ -114,3 +114,13 @@ def test_feature_table_lists_native_or_json(spark, tmp_path):
     native = {r[0]: list(r[1]) for r in spark.read.parquet(str(tmp_path / "native")).collect()}
     text = {r[0]: r[1] for r in spark.read.parquet(str(tmp_path / "json")).collect()}
     assert native == {"e1": ["A", "B"], "e2": []} and text == {"e1": '["A","B"]', "e2": "[]"}
+
+
+def test_examples_per_prefix_with_copies_and_short_groups(spark):
+    from tidemark.operators.review import examples_per_prefix
+
+    rows = [("2", T0, "lab", "LAB//1"), ("1", T0, "lab", "LAB//2"), ("1", T0, "lab", "LAB//2"),
+            ("1", None, "lab", "LAB//0"), ("5", T0, "x", "SOLO"), ("3", T0, "lab", None)]
+    ev = spark.createDataFrame(rows, "subject_id string, time timestamp_ntz, event_type string, code string")
+    got = sorted((r["prefix"], r["rank"], r["subject_id"], r["code"]) for r in examples_per_prefix(ev).collect())
+    assert got == [("LAB", 1, "1", "LAB//2"), ("LAB", 2, "1", "LAB//2"), ("LAB", 3, "1", "LAB//0"), ("SOLO", 1, "5", "SOLO")]
