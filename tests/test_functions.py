@@ -98,3 +98,21 @@ def test_bucket_column_matches_python(spark):
     ids = ["1001", "1002", "1003", "10000001", "0", None]
     got = apply(spark, ids, lambda c: bucket_column(c, 256))
     assert got == [bucket_of(x) for x in ids]
+
+
+def test_normalize_events_schema(spark):
+    from tidemark.functions.schema import EVENT_COLUMNS, MissingColumnsError, normalize_events
+
+    ints = spark.createDataFrame([("1", dt.datetime(2150, 1, 1), "lab", "X", 1, "e")], "subject_id string, time timestamp_ntz, event_type string, code string, value_num int, extra string")
+    dbl = spark.createDataFrame([("1", None, "lab", "X", 2.5), ("1", None, "lab", "X", None), ("1", None, "lab", "X", float("nan"))],
+                                "subject_id string, time timestamp_ntz, event_type string, code string, value_num double")
+    txt = spark.createDataFrame([("1", "2150-01-01 00:00:00", "lab", "X", "3.5")], "subject_id string, time string, event_type string, code string, value_num string")
+    a = normalize_events(ints)
+    assert a.columns == list(EVENT_COLUMNS) + ["extra"]
+    assert a.first()["value_num"] == "1" and a.first()["unit"] is None
+    assert [r["value_num"] for r in normalize_events(dbl).collect()] == ["2.5", None, None]
+    b = normalize_events(txt).first()
+    assert b["value_num"] == "3.5" and b["time"] == dt.datetime(2150, 1, 1)
+    assert dict(normalize_events(txt).dtypes)["time"] == "timestamp_ntz"
+    with pytest.raises(MissingColumnsError):
+        normalize_events(spark.createDataFrame([("1",)], "subject_id string"))
