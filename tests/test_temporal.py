@@ -154,3 +154,29 @@ def test_history_flag_counts_matching_claims(spark):
     flags = temporal.history_flag(ecg, episodes, none, claims=temporal.claim_evidence(claims, "^40[1-5]"))
     assert {r["ecgId"]: r["has_history"] for r in flags.collect()} == {"e1": True, "e2": False}
     assert temporal.claim_evidence(claims, "").count() == 0
+
+
+def test_comorbidity_window_edges(spark):
+    from tidemark.operators import cohorts
+
+    anchor = dt.datetime(2020, 6, 1, 12, 0)
+    lo = dt.datetime(2015, 6, 1, 12, 0)
+    ends = {
+        1: lo,                                    # exactly on the lower edge: counts
+        2: lo - dt.timedelta(microseconds=1),     # just before it, same day: no
+        3: anchor,                                # exactly at the anchor: counts
+        4: anchor + dt.timedelta(microseconds=1), # just after, same day: no
+        5: dt.datetime(2018, 1, 1),               # inside: counts
+    }
+    for case, end in ends.items():
+        records = spark.createDataFrame(
+            [("f", 0, 1, 100, None, anchor, None, None, None)],
+            "_file string, _row bigint, subject_id bigint, study_id bigint, hosp_hadm_id bigint, anchor_time timestamp_ntz, "
+            "ed_diag_ed string, hosp_diag_hosp string, all_diag_all string",
+        )
+        admissions = spark.createDataFrame([(1, 7, end - dt.timedelta(days=2), end, "a", 0)],
+                                           "subject_id bigint, hadm_id bigint, admittime timestamp_ntz, dischtime timestamp_ntz, _file string, _row bigint")
+        diagnoses = spark.createDataFrame([(1, 7, "I10 ", 10)], "subject_id bigint, hadm_id bigint, icd_code string, icd_version int")
+        row = cohorts.comorbidity_flags(records, records, admissions, diagnoses).first()
+        assert row["hx_circulatory"] == (1 if case in (1, 3, 5) else 0), case
+        assert row["hx_endocrine"] == 0

@@ -101,17 +101,29 @@ def comorbidity_flags(records: DataFrame, anchored: DataFrame, admissions: DataF
                          ["admittime", "dischtime"]).select(
         "hadm_id", F.coalesce(F.col("dischtime"), F.col("admittime")).alias("_end")
     )
-    timed = per_adm.join(ends, "hadm_id").filter(F.col("_end").isNotNull()).groupBy("subject_id", "_end").agg(
-        *[F.max(d).alias(d) for d in diseases]
-    )
-    timed = timed.withColumn("_bin", F.floor(day_number(F.col("_end")) / 365))
+    # One row per (subject, day an admission ended) with, per disease, the
+    # earliest and latest flagged end that day: each anchor then meets at
+    # most one row per day of its window, however many stays a subject has.
+    if years < 1:
+        raise ValueError("the look-back must span at least one year")
+    ended = per_adm.join(ends, "hadm_id").filter(F.col("_end").isNotNull())
+    timed = ended.groupBy("subject_id", day_number(F.col("_end")).alias("_day")).agg(
+        *[F.min(F.when(F.col(d) == 1, F.col("_end"))).alias(f"_first_{d}") for d in diseases],
+        *[F.max(F.when(F.col(d) == 1, F.col("_end"))).alias(f"_last_{d}") for d in diseases],
+    ).withColumn("_bin", F.floor(F.col("_day") / 365))
     anchors = rows.filter(F.col("anchor_time").isNotNull()).select("subject_id", "anchor_time").distinct()
     anchors = anchors.withColumn("_lo", minus_years(F.col("anchor_time"), years)).withColumn(
         "_bin", F.explode(bins_between(F.col("_lo"), F.col("anchor_time")))
-    )
-    recent = anchors.join(timed, ["subject_id", "_bin"]).filter(
-        F.col("_end").between(F.col("_lo"), F.col("anchor_time"))
-    ).groupBy("subject_id", "anchor_time").agg(*[F.max(d).alias(f"_win_{d}") for d in diseases])
+    ).withColumn("_dlo", day_number(F.col("_lo"))).withColumn("_dhi", day_number(F.col("anchor_time")))
+    pairs = anchors.join(timed, ["subject_id", "_bin"]).filter(F.col("_day").between(F.col("_dlo"), F.col("_dhi")))
+
+    def hit(d):
+        inside = (F.col("_day") > F.col("_dlo")) & (F.col("_day") < F.col("_dhi")) & F.col(f"_last_{d}").isNotNull()
+        low_edge = (F.col("_day") == F.col("_dlo")) & (F.col(f"_last_{d}") >= F.col("_lo"))
+        high_edge = (F.col("_day") == F.col("_dhi")) & (F.col(f"_first_{d}") <= F.col("anchor_time"))
+        return F.coalesce(inside | low_edge | high_edge, F.lit(False)).cast("int")
+
+    recent = pairs.groupBy("subject_id", "anchor_time").agg(*[F.max(hit(d)).alias(f"_win_{d}") for d in diseases])
 
     out = (
         rows.join(own, ["_file", "_row"], "left")
