@@ -17,7 +17,7 @@ from html.parser import HTMLParser
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.text import drop_clashes, written
@@ -168,21 +168,22 @@ def branch_importance(pages: DataFrame, url: str = "url", html: str = "html") ->
     named = pages.select(host_of(F.col(url)).alias("host"), html).filter("host is not null")
     found = named.mapInArrow(features, "host string, path string, kind string, feature long")
     counts = written(found.groupBy("host", "path", "kind", "feature").agg(F.count(F.lit(1)).alias("n")), "style-tree")
-    sizes = counts.filter("kind = 'page'").select("host", "path", F.col("n").alias("pages"))
-    spread = lambda n: F.when(F.col("pages") > 1, F.log(n) / F.log("pages")).otherwise(F.lit(0.0))
-    texts = counts.filter("kind = 'text'").join(sizes, ["host", "path"]).groupBy("host", "path").agg(
-        F.sum(spread(F.col("n"))).alias("entropy"), F.count(F.lit(1)).alias("texts")
+    of = lambda kind, value: F.sum(F.when(F.col("kind") == kind, value))
+    n = F.col("n")
+    # Sums that combine before the shuffle, so a branch on very many pages is no burden.
+    sums = counts.groupBy("host", "path").agg(
+        of("page", n).alias("pages"), of("text", F.log(n)).alias("text_logs"), of("text", F.lit(1)).alias("texts"),
+        of("layout", n).alias("layouts"), of("layout", n * F.log(n)).alias("layout_logs"),
     )
+    sums = written(sums.withColumn("base", F.log(F.greatest("pages", F.lit(2)))), "branches")
+    layout = (F.log("layouts") - F.col("layout_logs") / F.col("layouts")) / F.col("base")
     # A branch answers for all texts below it: each path also counts for its ancestors.
-    levels = texts.withColumn("level", F.explode(F.sequence(F.lit(2), F.size(F.split("path", "/")))))
-    content = levels.withColumn("path", F.expr("substring_index(path, '/', level)")).groupBy("host", "path").agg((1 - F.sum("entropy") / F.sum("texts")).alias("content"))
-    total = F.sum("n").over(Window.partitionBy("host", "path"))
-    share = F.col("n") / total
-    layouts = counts.filter("kind = 'layout'").join(sizes, ["host", "path"]).withColumn("part", -share * F.when(F.col("pages") > 1, F.log(share) / F.log("pages")).otherwise(0.0))
-    layout = layouts.groupBy("host", "path").agg(F.sum("part").alias("layout"))
-    return (
-        sizes.join(content, ["host", "path"]).join(layout, ["host", "path"], "left")
-        .select("host", "path", "pages", F.greatest("content", F.coalesce("layout", F.lit(0.0))).alias("importance"))
+    levels = sums.filter("texts > 0").withColumn("level", F.explode(F.sequence(F.lit(2), F.size(F.split("path", "/")))))
+    content = levels.groupBy("host", F.expr("substring_index(path, '/', level)").alias("path")).agg(
+        (1 - F.sum(F.col("text_logs") / F.col("base")) / F.sum("texts")).alias("content")
+    )
+    return sums.join(content, ["host", "path"]).select(
+        "host", "path", "pages", F.greatest("content", F.coalesce(layout, F.lit(0.0))).alias("importance")
     )
 
 

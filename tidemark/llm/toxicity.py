@@ -103,14 +103,14 @@ def _fit(rows: list[tuple[int, list[int], list[int] | None]], features: np.ndarr
     # The largest singular value squared, by power iteration, bounds the curvature.
     v = np.ones(size)
     for _ in range(12):
-        v = np.bincount(col, sums(row, col, v, n)[row], size)
+        v = np.bincount(col, sums(row, col, v, n)[row], size).astype(float)
         top = np.linalg.norm(v)
         v /= top or 1
     rate = 1 / ((top / n) * (0.25 + 4 * fairness * bool(swapped)) + 0.25)
     for _ in range(steps):
         logit = sums(row, col, ahead, n) + ahead_bias
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - labels) / n
-        gradient = np.bincount(col, error[row], size)
+        gradient = np.bincount(col, error[row], size).astype(float)
         if swapped:
             gap = 2 * fairness * (logit[swapped] - ahead_bias - sums(swap_row, swap_col, ahead, len(swapped))) / n
             spread = np.zeros(n)
@@ -155,7 +155,8 @@ def train(
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(plain, lists), pa.array(other, lists)], ["label", "features", "swapped"])
 
     # At most `sample` pairs of an id and a label: about a quarter of a megabyte.
-    matched = docs.join(F.broadcast(chosen), F.col(doc_id) == F.col("_id")).select("label", text)
+    texts = docs.select(F.col(doc_id).alias("_doc"), F.col(text).alias("_text"))
+    matched = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("label", "_text")
     known = written(matched.mapInArrow(extract, shape), "labelled-features")
     n, positive = known.agg(F.count(F.lit(1)), F.coalesce(F.sum("label"), F.lit(0))).first()
     if not 0 < positive < n:
