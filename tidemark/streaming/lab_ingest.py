@@ -6,8 +6,10 @@ and written to its own folder ``components/labs/stream/batch=<id>/``.  The
 write overwrites that folder, so a batch that is re-run after a failure
 replaces its own earlier attempt instead of adding to it; Structured
 Streaming's checkpoint records which batches are committed, so a restart
-neither skips nor repeats input.  Finalizing merges every staged batch, sorts
-each bucket in timeline order and rebuilds the patient index and manifest.
+neither skips nor repeats input.  Finalizing adds the finished batches to the
+labs that the store holds already: the manifest lists each batch folder by name,
+so a batch of a stream that stopped half-way is part of no dataset until the
+stream has run to its end.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.schema import normalize_events
 from tidemark.operators.mimic import mimic_labs
 from tidemark.plans import store
+from tidemark.sources import fs
 from tidemark.sources.tables import conform
 
 STAGE = "components/labs/stream"
@@ -53,6 +56,7 @@ def stage_lab_batches(spark: SparkSession, source: str, root: str, num_buckets:
 
 def ingest_labs(spark: SparkSession, source: str, root: str, num_buckets: int = 256,
                 max_files_per_trigger: int = 1, on_batch: Callable[[int], None] | None = None) -> dict:
-    """Stage every available batch, then finalize the store's labs component."""
+    """Stage every available batch, then add the batches to the store's labs."""
     stage_lab_batches(spark, source, root, num_buckets, max_files_per_trigger, on_batch)
-    return store.commit_staged(spark, root, "labs", STAGE, num_buckets)
+    batches = sorted(fs.list_dirs(spark, f"{root}/{STAGE}"), key=lambda name: int(name.split("=")[1]))
+    return store.append_staged(spark, root, "labs", [f"{STAGE}/{name}" for name in batches], num_buckets)
