@@ -1,41 +1,31 @@
 """Encounter linkage and time-window features around ECGs and episodes.
 
-Every temporal join here keeps an equality key (subject, episode or
-admission) and adds a coarse time bin to it, so Spark plans a hash or
-sort-merge join and only rows of the same subject that lie near each other in
-time are ever paired; a subject with a very long history is spread over many
-bins instead of pairing every anchor with every event.  Where only existence
-matters, evidence is first reduced to one row per (subject, day) by a partial
-aggregate, which bounds the pairs per anchor by the window length in days.
+No job here pairs all rows of a subject with each other.  Look-back flags join
+on subject and a coarse time bin, with the evidence reduced to one row per day
+first.  Histories put stays and questions in one order of time and carry the
+latest end along, so a subject with a very long record costs in proportion.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import minus_days, minus_years, strip, unwrap_id
 from tidemark.operators.ordering import first_per_key
 from tidemark.sources.tables import order_struct
 
-BIN_DAYS = 365
-
-
 def day_number(ts: Column) -> Column:
     """Whole days since 1970-01-01 of a timestamp."""
     return F.unix_date(F.to_date(ts))
 
 
-def bins_between(lo: Column, hi: Column, width: int = BIN_DAYS) -> Column:
-    """Array of time-bin numbers covering ``[lo, hi]`` (either order)."""
+def bins_between(lo: Column, hi: Column, width: int = 365) -> Column:
+    """Array of the numbers of all ``width``-day bins that ``[lo, hi]`` touches (either order)."""
     a, b = day_number(F.least(lo, hi)), day_number(F.greatest(lo, hi))
     return F.sequence(F.floor(a / width), F.floor(b / width))
 
 
-def first_bin(lo: Column, hi: Column, width: int = BIN_DAYS) -> Column:
-    return F.floor(day_number(F.least(lo, hi)) / width)
-
-
 def packed_codes(prefix: str, n: int) -> Column:
     """Slots ``prefix1..prefixN`` as an array of trimmed non-blank codes, in
     slot order, repeats kept."""
@@ -120,39 +110,42 @@ def episode_history(episodes: DataFrame, evidence: DataFrame, days: int = 1825,
     encounters overlapping ``[start - days, start - 1 day]`` (both ends
     inclusive).  Returns ``episode_order`` and ``codes`` ([] when none).
 
+    For each code of a subject, stays and episodes are put in order of time and
+    the latest end so far is carried along, so the work grows with the episodes
+    and their codes and never with the pairs of episodes and stays.
+
     Modes: ``inp ignore ed`` (inpatient episodes use abstracts only, others
     everything), ``inp only`` (abstracts only), ``both``.
     """
     if mode not in ("inp ignore ed", "inp only", "both"):
         raise ValueError(f"unknown history mode {mode!r}")
-    ep = episodes.filter(F.col("start_date").isNotNull() & F.col("PATID").isNotNull()).select(
-        "episode_order",
-        "PATID",
-        F.lower(F.col("type")).alias("_type"),
-        minus_days(F.col("start_date"), days).alias("_wlo"),
-        minus_days(F.col("start_date"), 1).alias("_whi"),
-    )
-    ep = ep.withColumn("_ebin0", first_bin(F.col("_wlo"), F.col("_whi"))).withColumn(
-        "_bin", F.explode(bins_between(F.col("_wlo"), F.col("_whi")))
-    )
-    # Rows of one encounter interval (repeats, split abstracts) pair once.
-    ev = evidence.groupBy("PATID", "ev_episode", "lo", "hi", "kind").agg(
-        F.array_distinct(F.flatten(F.collect_list("codes"))).alias("codes")
+    inpatient = F.coalesce(F.lower(F.col("type")) == "inp", F.lit(False))
+    only_dad = {"inp only": F.lit(True), "both": F.lit(False), "inp ignore ed": inpatient}[mode]
+    asked = episodes.filter(F.col("start_date").isNotNull() & F.col("PATID").isNotNull()).select(
+        "PATID", only_dad.alias("only_dad"), F.col("episode_order").alias("episode"),
+        minus_days(F.col("start_date"), 1).alias("at"), minus_days(F.col("start_date"), days).alias("since"),
     )
-    ev = ev.withColumn("_vbin0", first_bin(F.col("lo"), F.col("hi"))).withColumn(
-        "_bin", F.explode(bins_between(F.col("lo"), F.col("hi")))
+    # One row per code, stay start and episode, with its latest end: repeats add nothing.
+    known = (
+        evidence.withColumn("code", F.explode("codes"))
+        .withColumn("only_dad", F.explode(F.when(F.col("kind") == "dad", F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(False)))))
+        .groupBy("PATID", "only_dad", "code", F.col("lo").alias("at"), F.col("ev_episode").alias("episode")).agg(F.max("hi").alias("hi"))
     )
-    j = ep.join(ev, ["PATID", "_bin"])
-    # A pair overlapping in several bins is kept only in its first common bin.
-    keep = (F.col("_bin") == F.greatest(F.col("_ebin0"), F.col("_vbin0"))) & (F.col("lo") <= F.col("_whi")) & (
-        F.col("hi") >= F.col("_wlo")
-    ) & ~F.col("episode_order").eqNullSafe(F.col("ev_episode"))
-    if mode == "inp only":
-        keep = keep & (F.col("kind") == "dad")
-    elif mode == "inp ignore ed":
-        keep = keep & ((F.col("kind") == "dad") | ~F.coalesce(F.col("_type") == "inp", F.lit(False)))
-    codes = j.filter(keep).select("episode_order", F.explode("codes").alias("code")).distinct()
-    lists = codes.groupBy("episode_order").agg(F.array_sort(F.collect_list("code")).alias("codes"))
+    questions = asked.join(known.select("PATID", "only_dad", "code").distinct(), ["PATID", "only_dad"])
+    rows = known.withColumn("asks", F.lit(0)).unionByName(questions.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+
+    # Of all stays that began by then, the latest end, and the latest end in an
+    # episode other than that one's: one of the two is not the asking episode's own.
+    stay = F.when(F.col("asks") == 0, F.struct("hi", "episode"))
+    so_far = Window.partitionBy("PATID", "only_dad", "code").orderBy("at", "asks", "episode", "hi").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = so_far.rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("stay", stay).withColumn("best", F.max("stay").over(so_far)).withColumn("previous", F.max("stay").over(before))
+    second = F.when(~F.col("stay.episode").eqNullSafe(F.col("previous.episode")) & F.col("previous").isNotNull(), F.least("stay", "previous"))
+    rows = rows.withColumn("second", F.when(F.col("stay").isNotNull(), second)).withColumn("second", F.max("second").over(so_far))
+    own = F.col("best.episode").eqNullSafe(F.col("episode"))
+    latest = F.when(own, F.col("second.hi")).otherwise(F.col("best.hi"))
+    codes = rows.filter("asks = 1").filter(latest >= F.col("since")).select(F.col("episode").alias("episode_order"), "code")
+    lists = codes.groupBy("episode_order").agg(F.array_sort(F.collect_set("code")).alias("codes"))
     return episodes.select("episode_order").join(lists, "episode_order", "left").select(
         "episode_order", F.coalesce(F.col("codes"), F.array().cast("array<string>")).alias("codes")
     )
@@ -210,10 +203,20 @@ def history_flag(ecg: DataFrame, episodes: DataFrame, evidence_episodes: DataFra
     ).select("PATID", F.col("start_date").alias("_s"), F.col("end_date").alias("_e")).distinct()
     if claims is not None:
         ev = ev.unionByName(claims).distinct()
-    w = windows.withColumn("_bin", F.explode(bins_between(F.col("_lo"), F.col("_hi"))))
-    v = ev.withColumn("_bin", F.explode(bins_between(F.col("_s"), F.col("_e"))))
-    hit = w.join(v, ["PATID", "_bin"]).filter((F.col("_s") <= F.col("_hi")) & (F.col("_e") >= F.col("_lo")))
-    found = hit.select("PATID", "_lo", "_hi").distinct().withColumn("_hit", F.lit(True))
+    # A window is hit if, of all evidence that began by its end, the latest end is
+    # not before its start.  Months are combined first, then the days inside one.
+    month = F.trunc("at", "month").alias("month")
+    known = ev.groupBy("PATID", F.col("_s").alias("at")).agg(F.max("_e").alias("end")).select("*", month)
+    months = known.groupBy("PATID", "month").agg(F.max("end").alias("end"))
+    asked = windows.withColumn("at", F.col("_hi")).select("*", month)
+    asked_months = asked.select("PATID", "month").distinct()
+    earlier = Window.partitionBy("PATID").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    lines = months.unionByName(asked_months, allowMissingColumns=True).groupBy("PATID", "month").agg(F.max("end").alias("end"))
+    before = lines.withColumn("past", F.max("end").over(earlier)).select("PATID", "month", "past")
+    inside = Window.partitionBy("PATID", "month").orderBy("at", "asks").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    merged = known.withColumn("asks", F.lit(0)).unionByName(asked.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+    latest = merged.withColumn("latest", F.max("end").over(inside)).filter("asks = 1").join(before, ["PATID", "month"])
+    found = latest.filter(F.greatest("latest", "past") >= F.col("_lo")).select("PATID", "_lo", "_hi", F.lit(True).alias("_hit"))
     return rows.join(found, ["PATID", "_lo", "_hi"], "left").withColumn(
         "has_history", F.coalesce(F.col("_hit"), F.lit(False))
     )
