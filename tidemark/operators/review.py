@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.schema import EVENT_COLUMNS, TIMELINE_KEYS
 from tidemark.operators.ordering import timeline_keys
 
 NULL_LABEL = "<NA>"
@@ -53,35 +52,13 @@ def examples_per_prefix(events: DataFrame, per_prefix: int = 3) -> DataFrame:
     """The first ``per_prefix`` events in timeline order for each top-level
     code prefix, with ``prefix`` and ``rank``; null codes are skipped.
 
-    Exact top-k by aggregation only: each round takes the smallest row key
-    above the previous one (and counts copies of the previous one), so a
-    prefix holding most rows is combined map-side in fixed memory instead of
-    being sorted in one task.  The per-prefix picks (one row per prefix)
-    are joined back each round.
+    Spark keeps only the first rows of each prefix in every task before the
+    shuffle, so a prefix with most of the rows costs no more than another.
     """
-    cols = events.columns
-    order = list(TIMELINE_KEYS) + [c for c in cols if c not in TIMELINE_KEYS]
-    # (is-null, value) pairs make ascending struct order put nulls last.
-    key = F.struct(*[x for c in order for x in (F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(c))])
-    base = events.filter(F.col("code").isNotNull()).select(
-        F.substring_index(F.col("code"), "//", 1).alias("prefix"), key.alias("_k")
-    )
-    picks = base.groupBy("prefix").agg(F.min("_k").alias("_m1"))
-    for i in range(1, per_prefix + 1):
-        step = base.join(picks.select("prefix", f"_m{i}"), "prefix").groupBy("prefix").agg(
-            F.count_if(F.col("_k") == F.col(f"_m{i}")).alias(f"_c{i}"),
-            F.min(F.when(F.col("_k") > F.col(f"_m{i}"), F.col("_k"))).alias(f"_m{i + 1}"),
-        )
-        picks = picks.join(step, "prefix")
-    repeats = [
-        F.array_repeat(F.col(f"_m{i}"), F.least(F.col(f"_c{i}"), F.lit(per_prefix)).cast("int"))
-        for i in range(1, per_prefix + 1)
-    ]
-    chosen = F.slice(F.filter(F.concat(*repeats), lambda k: k.isNotNull()), 1, per_prefix)
-    ranked = picks.select("prefix", F.posexplode(chosen).alias("_pos", "_k"))
-    return ranked.select(
-        *[F.col(f"_k.{c}").alias(c) for c in cols], "prefix", (F.col("_pos") + 1).cast("int").alias("rank")
-    )
+    prefix = F.substring_index(F.col("code"), "//", 1)
+    first = Window.partitionBy("prefix").orderBy(*timeline_keys(events))
+    ranked = events.filter(F.col("code").isNotNull()).withColumn("prefix", prefix).withColumn("rank", F.row_number().over(first))
+    return ranked.filter(F.col("rank") <= per_prefix)
 
 
 def head_in_timeline(events: DataFrame, n: int) -> DataFrame:
