@@ -62,8 +62,16 @@ def integer_text(col: Column, dtype: T.DataType | None = None) -> Column:
         d = F.when(~F.isnan(col), col)
         return F.when(d == F.floor(d), d.cast("decimal(38,0)").cast("string")).otherwise(d.cast("string"))
     s = clean_text(col)
-    dec = s.try_cast("decimal(38,10)")
-    return F.when(dec.isNotNull() & (dec == F.floor(dec)), dec.cast("decimal(38,0)").cast("string")).otherwise(s)
+    return F.coalesce(_whole_digits(s), s)
+
+
+def _whole_digits(text: Column) -> Column:
+    """Digits of text that is a whole number (``0071`` and ``71.0`` give ``71``),
+    else null.  Works on the text, so no number is too long for it."""
+    whole = r"^([-+]?)0*(\d+?)(\.0*)?$"
+    sign = F.when(F.regexp_extract(text, whole, 1) == "-", F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_extract(text, whole, 2)
+    return F.when(text.rlike(whole), F.when(digits == "0", digits).otherwise(F.concat(sign, digits)))
 
 
 def integer_id(col: Column, dtype: T.DataType | None = None) -> Column:
@@ -117,12 +125,14 @@ def strict_result(col: Column):
 def normalize_ndc(col: Column) -> Column:
     """Drug product code: numeric or scientific text becomes integer text.
 
-    ``5.107901e+10`` gives ``51079010000``, ``00074`` gives ``74`` and ``0``
-    stays ``0``; other text is kept trimmed; blanks and missing tokens are null.
+    ``5.107901e+10`` gives ``51079010000``, ``00074`` gives ``74``, ``12.5``
+    gives ``12`` and ``0`` stays ``0``; other text is kept trimmed; blanks and
+    missing tokens are null.
     """
     s = clean_text(col)
     dec = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
-    return F.when(dec.isNotNull() & (dec == F.floor(dec)), dec.cast("decimal(38,0)").cast("string")).otherwise(s)
+    toward_zero = F.when(dec < 0, F.ceil(dec)).otherwise(F.floor(dec))
+    return F.coalesce(_whole_digits(s), toward_zero.cast("decimal(38,0)").cast("string"), s)
 
 
 def ndc11(col: Column) -> Column:
@@ -157,11 +167,11 @@ def audit_text(*parts) -> Column:
 def clean_description(col: Column) -> Column:
     """Dictionary title for display: white space collapsed, `` | `` made ``; ``.
 
-    Blank text and ``unknown``, ``unknown code``, ``not found``, ``nan``,
-    ``none`` and ``<na>`` in any case give null.
+    Blank text and ``unknown``, ``not found``, ``nan`` and ``none`` in any case
+    give null.
     """
     s = strip(F.regexp_replace(col, r"\s+", " "))
-    bad = F.lower(s).isin("", "unknown", "unknown code", "not found", "nan", "none", "<na>")
+    bad = F.lower(s).isin("", "unknown", "not found", "nan", "none")
     return F.when(~bad, F.replace(s, F.lit(" | "), F.lit("; ")))
 
 

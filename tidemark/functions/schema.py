@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.exprs import integer_text
+
 # The fourteen event columns, in storage order.  Only ``time`` is not text.
 EVENT_COLUMNS = (
     "subject_id",
@@ -29,6 +31,9 @@ EVENT_COLUMNS = (
     "ecg_id",
 )
 
+# Ids that must read the same in every component, whatever type a table gives them.
+ID_COLUMNS = ("subject_id", "encounter_id")
+
 # Columns an input must carry before it can be normalized.
 REQUIRED_EVENT_COLUMNS = ("subject_id", "time", "event_type", "code")
 
@@ -82,7 +87,9 @@ def normalize_events(df: DataFrame, keep_extras: bool = True) -> DataFrame:
         elif name == "time":
             cols.append(F.col(name).cast("timestamp_ntz").alias(name))
         else:
-            cols.append(_as_text(F.col(name), types[name]).alias(name))
+            numeric_id = name in ID_COLUMNS and not isinstance(types[name], T.StringType)
+            text = integer_text if numeric_id else _as_text
+            cols.append(text(F.col(name), types[name]).alias(name))
     if keep_extras:
         for name in df.columns:
             if name not in EVENT_COLUMNS:

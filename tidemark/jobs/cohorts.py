@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.exprs import unwrap_id
 from tidemark.jobs.events import ahs_events, mimic_events
 from tidemark.operators import audit, cohorts, temporal
+from tidemark.operators.ordering import first_per_key
+from tidemark.plans import build
 from tidemark.sources import fs
 from tidemark.sources.sinks import write_feature_table
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, order_struct
 
 
 def _persist(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -174,9 +176,7 @@ def subject_universe(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.subject_universe(load(spark, tables_dir, "dad"), load(spark, tables_dir, "ecg"))
 
 
-def _ahs_deaths(spark, d):
-    dad = load(spark, d, "dad", with_order=True)
-    return cohorts.ahs_death_table(cohorts.subject_universe(dad, load(spark, d, "ecg")), dad)
+_ahs_deaths = build.ahs_deaths
 
 
 def ahs_death_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -203,7 +203,7 @@ def death_horizon_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = cohorts.horizon_labels(_outcomes(spark, tables_dir), keep_censored=True)
-    return audit.label_shares(labels, "horizon_days", "label_class", ["1", "0", "censored"])
+    return audit.label_shares(labels, "horizon_days", [30, 365], "label_class", ["1", "0", "censored"])
 
 
 # ---- splits --------------------------------------------------------------
@@ -241,3 +241,18 @@ def patient_split_by_fold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def first_ecg_per_subject(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.first_holdout_ecg(load(spark, tables_dir, "ecg_records"))
+
+
+def record_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ECG ids of the development, holdout and full sets of the study file."""
+    study = load(spark, tables_dir, "study_ecgs").filter(F.col("ecgId").isNotNull())
+    folds = F.array(*[F.struct(F.lit(i).alias("fold"), F.col(f"fold_{i}").alias("subset")) for i in range(1, 6)])
+    return cohorts.record_sets(study.select(unwrap_id(F.col("ecgId")).alias("ecg_id"), F.inline(folds)))
+
+
+def attach_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each AHS subject's demographics with the resolved death date and source."""
+    people = first_per_key(
+        load(spark, tables_dir, "study_ecgs", with_order=True).filter(F.col("PATID").isNotNull()), "PATID", order_struct(), ["DOB", "Birth_Year", "SEX"]
+    )
+    return cohorts.attach_deaths(people, _ahs_deaths(spark, tables_dir))

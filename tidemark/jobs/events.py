@@ -20,6 +20,13 @@ from tidemark.sources.tables import load
 
 BUCKETS = 256
 
+# CSV that reads back exactly: microseconds, outer spaces, line breaks, and empty
+# text (quoted) told from null (an unquoted mark).
+REVIEW_CSV = {
+    "header": True, "escape": '"', "quoteAll": True, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "nullValue": "\\N", "emptyValue": "",
+}
+
 
 def mimic_events(spark: SparkSession, tables_dir: str, components=None, cohort: DataFrame | None = None) -> DataFrame:
     """The MIMIC event table as one lazy plan (no write)."""
@@ -78,7 +85,8 @@ def patient_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def component_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return audit.component_stats(store.read_store_data(spark, mimic_store(spark, tables_dir)))
+    """Rows per component and bucket, counted from the events before any write."""
+    return audit.component_stats(store.with_buckets(mimic_events(spark, tables_dir), BUCKETS))
 
 
 def validate_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,13 +108,11 @@ def patient_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = store.read_store_data(spark, mimic_store(spark, tables_dir))
-    return review.top_values(data, F.col("code"))
+    return review.top_values(mimic_events(spark, tables_dir), F.col("code"))
 
 
 def top_code_prefixes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    data = store.read_store_data(spark, mimic_store(spark, tables_dir))
-    return review.top_values(data, review.code_prefix(2))
+    return review.top_values(mimic_events(spark, tables_dir), review.code_prefix(2))
 
 
 def review_sample_from_store(spark: SparkSession, root: str, subject_id: str, n: int = 100, seed: int = 42) -> DataFrame:
@@ -118,9 +124,8 @@ def review_sample_from_store(spark: SparkSession, root: str, subject_id: str, n:
     bucket = store.read_bucket(spark, root, hit[0]["bucket"]).drop("bucket")
     sample = review.seeded_sample(review.head_in_timeline(bucket, 10 * n), n, seed)
     out = fs.fresh_dir(spark, "review-sample")
-    sample.coalesce(1).write.option("header", True).option("escape", '"').csv(out)
-    schema = sample.schema
-    return spark.read.schema(schema).option("header", True).option("escape", '"').csv(out)
+    sample.coalesce(1).write.options(**REVIEW_CSV).csv(out)
+    return spark.read.schema(sample.schema).options(**REVIEW_CSV, multiLine=True).csv(out)
 
 
 def review_sample(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,10 +7,13 @@ component of one source, as the full builds produce them.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.operators import ahs, mimic
+from tidemark.operators import ahs, exposure, mimic
+from tidemark.operators.codes import codebook_fixed_width as fixed_width_book
 from tidemark.operators.codes import codebook_from_versioned
-from tidemark.sources.tables import load
+from tidemark.plans import build
+from tidemark.sources.tables import load, read_raw, table_path
 
 
 def mimic_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,3 +109,42 @@ def admission_interval_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidemark.operators.audit import admission_interval_audit as audit
 
     return audit(load(spark, tables_dir, "admissions"))
+
+
+def ahs_labs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AHS lab results as lab events, local test codes mapped to standard ones."""
+    return build.AHS_MORE["labs"](spark, tables_dir)
+
+
+def ahs_medications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pharmacy dispenses as events coded by drug class."""
+    return build.AHS_MORE["medicines"](spark, tables_dir)
+
+
+def ahs_ecg_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One event per tracing and measurement, with fixed units."""
+    return build.AHS_MORE["measurements"](spark, tables_dir)
+
+
+def ahs_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A birth event and a timeless sex event per AHS subject."""
+    return build.AHS_MORE["demographics"](spark, tables_dir)
+
+
+def codebook_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Both code lists that come as fixed-width text, one vocabulary each."""
+    lines = read_raw(spark, table_path(tables_dir, "code_lines"))
+    book = lambda name: fixed_width_book(
+        lines.filter(F.col("book") == name).select(F.col("line").alias("value"), F.lit(name).alias("_file"), F.col("line_no").alias("_row")), name
+    )
+    return book("icd10ca").unionByName(book("cci"))
+
+
+def drug_exposure_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Continuous periods of supply per subject and drug class."""
+    return exposure.drug_exposure_periods(load(spark, tables_dir, "dispenses"))
+
+
+def labs_at_ecg(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest result of every lab test in the year before each ECG."""
+    return exposure.latest_labs(load(spark, tables_dir, "ecg"), ahs_labs(spark, tables_dir))

@@ -133,7 +133,8 @@ ECG_MEASUREMENTS = {
 
 
 def _sid(col="PATID"):
-    return F.col(col).cast("string")
+    """Subject id as integer text, also where the table holds it as a double."""
+    return F.col(col).try_cast("decimal(38,0)").cast("string")
 
 
 def admit_category(col):
@@ -287,7 +288,7 @@ def ed_visit_details(ed: DataFrame) -> DataFrame:
 def ahs_censor(deaths: DataFrame) -> DataFrame:
     """One death event at ``death_date``, or a censoring event at the end of
     follow-up, per subject of a resolved death table ``(PATID, death_date)``."""
-    sid = F.col("PATID").cast("string")
+    sid = _sid()
     dead = F.col("death_date").isNotNull()
     return finish(
         single_event(

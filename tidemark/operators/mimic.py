@@ -278,17 +278,24 @@ def mimic_procedures(procedures: DataFrame, codebook: DataFrame) -> DataFrame:
     return finish(out.filter(is_valid_event(F.col("subject_id"), F.col("time"), F.col("code"))))
 
 
-def mimic_labs(labevents: DataFrame) -> DataFrame:
+def mimic_labs(labevents: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """Lab results with numeric value, comparator and unit.
 
+    With ``labels`` (``itemid, label``) the text of a labelled test becomes
+    ``label=... | raw=...``.
+
     The value is ``valuenum``, else the first number in the result text; the
     comparator is a leading ``<``, ``<=``, ``>`` or ``>=``.
     """
     rows = labevents.filter(
         F.col("subject_id").isNotNull() & F.col("charttime").isNotNull() & F.col("itemid").isNotNull()
     )
-    text = clean_text(F.col("value"))
+    text = shown = clean_text(F.col("value"))
     value = F.coalesce(nan_to_null(F.col("valuenum")), first_number(text))
+    if labels is not None:
+        named = labels.groupBy(F.col("itemid").cast("bigint").alias("itemid")).agg(F.min(clean_text(F.col("label"))).alias("_label"))
+        rows = rows.join(named, "itemid", "left")
+        shown = F.when(F.col("_label").isNotNull(), audit_text(("label", F.col("_label")), ("raw", text))).otherwise(text)
     return finish(
         single_event(
             rows,
@@ -298,7 +305,7 @@ def mimic_labs(labevents: DataFrame) -> DataFrame:
             code=F.concat(F.lit("LAB//MIMIC//"), F.col("itemid").cast("string")),
             code_system="MIMIC_LAB_ITEMID",
             value_num=value.cast("string"),
-            value_text=text,
+            value_text=shown,
             unit=clean_text(F.col("valueuom")),
             comparator=leading_comparator(F.col("value")),
             source_table=LABS_TABLE,

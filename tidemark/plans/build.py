@@ -21,6 +21,7 @@ from tidemark.functions.exprs import integer_text
 from tidemark.functions.schema import EVENT_COLUMNS, normalize_events
 from tidemark.operators import ahs, mimic
 from tidemark.operators.codes import codebook_from_versioned
+from tidemark.operators.cohorts import ahs_death_table, subject_universe
 from tidemark.sources.tables import load
 
 Component = Callable[[SparkSession, str], DataFrame]
@@ -47,7 +48,23 @@ AHS_COMPONENTS: dict[str, Component] = {
     "ecgs": lambda spark, d: ahs.ahs_ecgs(load(spark, d, "ecg", with_order=True)),
 }
 
-SOURCES = {"mimic": MIMIC_COMPONENTS, "ahs": AHS_COMPONENTS}
+# Components that a build runs only when it names them.
+AHS_MORE: dict[str, Component] = {
+    "labs": lambda spark, d: ahs.ahs_labs(load(spark, d, "lab_results", with_order=True)),
+    "medicines": lambda spark, d: ahs.ahs_medications(load(spark, d, "dispenses", with_order=True)),
+    "measurements": lambda spark, d: ahs.ahs_ecg_measurements(load(spark, d, "ecg"), load(spark, d, "study_ecgs")),
+    "demographics": lambda spark, d: ahs.ahs_demographics(load(spark, d, "study_ecgs", with_order=True)),
+    "censor": lambda spark, d: ahs.ahs_censor(ahs_deaths(spark, d)),
+}
+
+SOURCES = {"mimic": MIMIC_COMPONENTS, "ahs": AHS_COMPONENTS | AHS_MORE}
+DEFAULTS = {"mimic": tuple(MIMIC_COMPONENTS), "ahs": tuple(AHS_COMPONENTS)}
+
+
+def ahs_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The resolved death table of every AHS subject."""
+    dad = load(spark, tables_dir, "dad", with_order=True)
+    return ahs_death_table(subject_universe(dad, load(spark, tables_dir, "ecg")), dad)
 
 # Component of an event, by event type.
 COMPONENT_OF_EVENT_TYPE = {
@@ -63,6 +80,8 @@ COMPONENT_OF_EVENT_TYPE = {
     "ECG": "ecgs",
     "demographics.birth": "demographics",
     "demographics.sex": "demographics",
+    "demographics.death": "censor",
+    "medication.dispense": "medicines",
 }
 
 
@@ -107,11 +126,12 @@ def build_events(spark: SparkSession, tables_dir: str, source: str, components=N
                  custom: dict[str, Component] | None = None) -> dict[str, DataFrame]:
     """Events per component for one source, cohort applied, in run order.
 
-    ``components`` chooses built-in components by name (default: all);
+    ``components`` chooses built-in components by name (default: those in
+    :data:`DEFAULTS`); ``tables_dir`` is a folder or maps tables to paths;
     ``custom`` adds user-written ones.
     """
     registry = SOURCES[source]
-    names = list(components) if components is not None else list(registry)
+    names = list(components) if components is not None else list(DEFAULTS[source])
     unknown = [n for n in names if n not in registry]
     if unknown:
         raise KeyError(f"unknown {source} component(s): {', '.join(unknown)}")

@@ -29,6 +29,13 @@ def _slots(prefix: str, n: int, suffix: str = "", kind: str = STR):
     return [(f"{prefix}{i}{suffix}", kind, False) for i in range(1, n + 1)]
 
 
+# Measurements of a tracing in the study file.
+ECG_MEASUREMENT_COLUMNS = (
+    "heartrate", "rrint", "pdur", "print", "qrsdur", "qtint", "qtcb", "qrsfrontaxis", "tfrontaxis", "atrialrate", "qtcf",
+    "pfrontaxis", "stfrontaxis", "sthorizaxis", "thorizaxis", "qrshorizaxis", "i40frontaxis", "t40frontaxis", "qonset", "tonset",
+)
+
+
 def _dad_columns():
     cols = [
         ("PATID", LONG, True),
@@ -155,6 +162,32 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
         ("dateAcquired", TS, True),
         ("episode_order", STR, False),
     ],
+    "lab_results": [
+        ("PATID", LONG, True),
+        ("TEST_VRFY_DTTM", TS, True),
+        ("TEST_CD", STR, True),
+        ("TEST_NM", STR, False),
+        ("TEST_RSLT", STR, True),
+        ("TEST_UOFM", STR, False),
+    ],
+    "dispenses": [
+        ("PATID", LONG, True),
+        ("DSPN_DATE", TS, True),
+        ("SUPP_DRUG_ATC_CODE", STR, True),
+        ("DSPN_AMT_QTY", DOUBLE, False),
+        ("DSPN_AMT_UNT_MSR_CD", STR, False),
+        ("DSPN_DAY_SUPPLY_QTY", DOUBLE, False),
+        ("INST", STR, False),
+    ],
+    "study_ecgs": [
+        ("ecgId", STR, True),
+        ("PATID", LONG, True),
+        ("DOB", TS, False),
+        ("Birth_Year", LONG, False),
+        ("SEX", STR, False),
+        *[(f"fold_{i}", STR, False) for i in range(1, 6)],
+        *[(c, DOUBLE, False) for c in ECG_MEASUREMENT_COLUMNS],
+    ],
 }
 
 
@@ -163,7 +196,11 @@ def _cast(col: Column, src: T.DataType, target: str, name: str) -> Column:
         if isinstance(src, T.TimestampNTZType):
             return col
         if isinstance(src, T.StringType):
-            return col.try_cast("timestamp").cast(TS)
+            # Text without a zone is local wall time, whatever the session's zone is;
+            # text with one is an instant and becomes UTC.
+            instant = F.unix_micros(col.try_cast("timestamp"))
+            utc = F.lit("1970-01-01").cast(TS) + F.make_dt_interval(secs=(instant / F.lit(1_000_000).cast("decimal(20,0)")).cast("decimal(18,6)"))
+            return F.when(col.rlike(r":\d\d(\.\d+)?\s*(Z|UTC|[+-]\d\d:?\d\d)\s*$"), utc).otherwise(col.try_cast(TS))
         return col.try_cast(TS)
     if target in (LONG, INT):
         # Whole doubles such as 8000000003.0 become ids; other values null.
@@ -197,12 +234,19 @@ def conform(df: DataFrame, name: str, columns=None) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
-    """Read a Parquet or CSV table as it is, optionally with its file order."""
+    """Read a Parquet or CSV table as it is, optionally with its file order.
+
+    CSV fields may be quoted and hold line breaks; an empty field is null and a
+    quoted empty one is an empty text.
+    """
     lower = path.lower()
     if lower.endswith((".csv", ".csv.gz", ".txt")):
-        df = spark.read.csv(path, header=True, escape='"', multiLine=False)
-    else:
-        df = spark.read.parquet(path)
+        df = spark.read.csv(path, header=True, escape='"', multiLine=True, emptyValue="", nullValue="\0")
+        if with_order:
+            # A file with line breaks in its fields is read by one task, in order.
+            df = df.select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row"))
+        return df
+    df = spark.read.parquet(path)
     if with_order:
         df = df.select(
             "*",
@@ -234,13 +278,16 @@ def read_table(spark: SparkSession, path: str, name: str, with_order: bool = Fal
     return conform(read_raw(spark, path, with_order), name)
 
 
-def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder of ``name.parquet`` files."""
+def table_path(tables_dir: str | dict[str, str], name: str) -> str:
+    """Location of table ``name``: its own path if ``tables_dir`` maps names to
+    paths, else ``name.parquet`` in that folder."""
+    if isinstance(tables_dir, dict):
+        return tables_dir[name]
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def load(spark: SparkSession, tables_dir: str, name: str, with_order: bool = False) -> DataFrame:
-    """Read declared table ``name`` from a folder of Parquet tables."""
+def load(spark: SparkSession, tables_dir: str | dict[str, str], name: str, with_order: bool = False) -> DataFrame:
+    """Read declared table ``name`` from a folder or from its own path."""
     return read_table(spark, table_path(tables_dir, name), name, with_order)
 
 
