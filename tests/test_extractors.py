@@ -144,26 +144,7 @@ def test_ecg_measurements_join_and_unpivot(spark):
     assert rows == [("1", "ECG//HR", 60.0, "abc-1"), ("1", "ECG//QRS", 100.0, "abc-1"), ("2", "ECG//QRS", 110.0, "def-2")]
 
 
-def parse_line(line):
-    """A direct reading of the fixed-width rule, for comparison."""
-    import re
-
-    line = line.rstrip()
-    if not line:
-        return None
-    pieces = line.split(maxsplit=1)
-    if len(pieces) == 1:
-        return line.strip(), ""
-    code, rest = pieces
-    if code[0].isalpha() and len(line) > 47 and line[47:].strip():
-        return code, line[47:].strip()
-    if code[0].isdigit() and len(line) > 70 and line[70:].strip():
-        return code, line[70:].strip()
-    parts = [p.strip() for p in re.split(r"\s{2,}", rest.strip()) if p.strip()]
-    return code, parts[-1] if parts else ""
-
-
-def test_fixed_width_codebook_matches_direct_parse(spark):
+def test_fixed_width_codebook(spark):
     lines = [
         "A00    Cholera" + " " * 33 + "Cholera, long title",
         "A01    Typhoid fever" + " " * 27,
@@ -175,12 +156,10 @@ def test_fixed_width_codebook_matches_direct_parse(spark):
     ]
     df = spark.createDataFrame([(v, "f", i) for i, v in enumerate(lines)], "value string, _file string, _row bigint")
     got = {r["code"]: r["description"] for r in codes.codebook_fixed_width(df).collect()}
-    want = {}
-    for v in lines:
-        parsed = parse_line(v)
-        if parsed:
-            want[parsed[0]] = parsed[1]
-    assert got == want
+    assert got == {
+        "A00": "Cholera, revised long", "A01": "Typhoid fever", "1AB.00.AA": "Long procedure text",
+        "B99": "Second column", "C10": "",
+    }
 
 
 def test_sequence_fallback_numbers_within_visit(spark):

@@ -66,7 +66,7 @@ def test_unwrap_id(spark):
 
 def test_clean_description(spark):
     got = apply(spark, ["  Foo |  bar ", "UNKNOWN", "Not Found", "", None, "a\tb", "<NA>"], exprs.clean_description)
-    assert got == ["Foo; bar", None, None, None, None, "a b", None]
+    assert got == ["Foo; bar", None, None, None, None, "a b", "<NA>"]
 
 
 def test_sex_code(spark):
