@@ -10,9 +10,11 @@ partition can leave padding.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import os
 import zlib
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -55,24 +57,33 @@ def fullest(counts: Counter[int], room: int) -> list[int]:
 class WordTokenizer:
     """Token ids of whole texts; remembers the ids of words it has met.
 
-    Only for tokenizers that never merge across a space or line feed.
+    Only for tokenizers that ignore case and never merge across white space.
+    The first ``memory`` different words are kept, which holds all common ones.
     """
 
-    def __init__(self, path: str, memory: int = 300_000):
+    def __init__(self, path: str, memory: int = 800_000):
         self._model = Tokenizer.from_file(path)
-        self._ids: dict[str, np.ndarray] = {}
+        self._ids: dict[bytes, bytes] = {}
         self._memory = memory
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for words in split for w in words if w not in self._ids})
-        if len(self._ids) > self._memory:
-            self._ids, new = {}, list({w for words in split for w in words})
+        # A special token's name counts only as it is written, so its case must stay.
+        split = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
+        known = self._ids
+        new = list({w for words in split for w in words if w not in known})
+        if len(known) + len(new) > self._memory:
+            known = {w: known[w] for words in split for w in words if w in known}
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
-            for word, got in zip(some, self._model.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self._ids[word] = np.array(got.ids, "<u4").tobytes()
-        return [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4") for words in split]
+            encoded = self._model.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update((word, array("I", got.ids).tobytes()) for word, got in zip(some, encoded, strict=True))
+        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(path)
 
 
 def pack_documents(
@@ -92,7 +103,7 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        model = WordTokenizer(tokenizer)
+        model = word_tokenizer(tokenizer)
         sequence = TaskContext.get().partitionId() << 40
         pool: dict[int, list[tuple]] = defaultdict(list)
         counts: Counter[int] = Counter()
