@@ -70,13 +70,17 @@ class WordTokenizer:
         # A special token's name counts only as it is written, so its case must stay.
         split = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
         known = self._ids
-        new = list({w for words in split for w in words if w not in known})
-        if len(known) + len(new) > self._memory:
-            known = {w: known[w] for words in split for w in words if w in known}
+        unseen = {w for words in split for w in words if w not in known}
+        # A mark behind a letter or digit is a token of its own: only the stem needs the model.
+        marked = {w for w in unseen if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
+        new = list({w for w in {b",", b".", *(w[:-1] for w in marked), *(unseen - marked)} if w not in known})
+        if len(known) + len(unseen) > self._memory:
+            known = {w: known[w] for words in (*split, [w[:-1] for w in marked], [b",", b"."]) for w in words if w in known}
         for at in range(0, len(new), 10_000):
             some = new[at : at + 10_000]
             encoded = self._model.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             known.update((word, array("I", got.ids).tobytes()) for word, got in zip(some, encoded, strict=True))
+        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
         return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
 
 
