@@ -42,10 +42,15 @@ INLINE = frozenset(
 CLOSES = {t: group for group in ({"p"}, {"li"}, {"dt", "dd"}, {"td", "th"}, {"tr"}, {"option"}) for t in group}
 CONTAINERS = frozenset("article main section div ul ol dl table body td th blockquote nav aside footer header form".split())
 _NAME = re.compile(r"[a-z]+")
+#: Attributes that can tell what an element is for.
+NAMING = frozenset(("class", "id", "role", "hidden", "aria-hidden"))
+BLOCK_TEXT = frozenset("h1 h2 h3 h4 h5 h6 pre".split())
 
 
 def names_furniture(attrs: dict[str, str | None]) -> bool:
     """Whether a class, id or role calls the element page furniture."""
+    if NAMING.isdisjoint(attrs):
+        return False
     for value in (attrs.get("class"), attrs.get("id"), attrs.get("role")):
         for name in (value or "").split():
             words = _NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
@@ -79,7 +84,13 @@ class PageBlocks(HTMLParser):
         while len(self._open) > 1:
             self._pop()
 
+    def updatepos(self, i: int, j: int) -> int:
+        """Line numbers aren't needed; counting them costs time."""
+        return j
+
     def _flush(self) -> None:
+        if not self._text:
+            return
         text = " ".join("".join(self._text).split())
         self._text = []
         if text:
@@ -102,7 +113,7 @@ class PageBlocks(HTMLParser):
         self._flush()
         if tag == "hr":
             return
-        if tag in CLOSES or tag in CONTAINERS or tag in ("h1", "h2", "h3", "h4", "h5", "h6", "pre"):
+        if tag in CLOSES or tag in CONTAINERS or tag in BLOCK_TEXT:
             group = CLOSES.get(tag, {"p"})
             for i in range(len(self._open) - 1, 0, -1):
                 if self._open[i][0] in group:
