@@ -164,14 +164,14 @@ def audit_text(*parts) -> Column:
     return F.concat_ws(" | ", *pieces)
 
 
-def clean_description(col: Column) -> Column:
+def clean_description(col: Column, *missing: str) -> Column:
     """Dictionary title for display: white space collapsed, `` | `` made ``; ``.
 
     Blank text and ``unknown``, ``not found``, ``nan`` and ``none`` in any case
-    give null.
+    give null, and so do the lower-case words in ``missing``.
     """
     s = strip(F.regexp_replace(col, r"\s+", " "))
-    bad = F.lower(s).isin("", "unknown", "not found", "nan", "none")
+    bad = F.lower(s).isin("", "unknown", "not found", "nan", "none", *missing)
     return F.when(~bad, F.replace(s, F.lit(" | "), F.lit("; ")))
 
 

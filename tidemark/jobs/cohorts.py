@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import unwrap_id
 from tidemark.jobs.events import ahs_events, mimic_events
-from tidemark.operators import audit, cohorts, temporal
+from tidemark.operators import audit, cohorts, study, temporal
 from tidemark.operators.ordering import first_per_key
 from tidemark.plans import build
 from tidemark.sources import fs
@@ -86,12 +86,15 @@ def mimic_ecg_lookback_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _persist(spark, flagged.select("subject_id", "study_id", "ecg_time", "has_EHR_1yr_lookback"), "mimic-lookback")
 
 
+def _ahs_care_events(spark, d):
+    """Subject and time of every AHS event that isn't an ECG."""
+    excluded = F.col("source_table").isin("AHS_ECG", "Globalmeasurements")
+    return ahs_events(spark, d).filter(F.col("source_table").isNull() | ~excluded).select(F.col("subject_id").alias("subject"), "time")
+
+
 def ahs_ecg_lookback_flag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Flag each AHS ECG with prior-year history and name its waveform file."""
-    excluded = F.col("source_table").isin("AHS_ECG", "Globalmeasurements")
-    events = ahs_events(spark, tables_dir).filter(F.col("source_table").isNull() | ~excluded).select(
-        F.col("subject_id").alias("subject"), "time"
-    )
+    events = _ahs_care_events(spark, tables_dir)
     rows = load(spark, tables_dir, "ecg").select("PATID", unwrap_id(F.col("ecgId")).alias("ecg_id"), "dateAcquired")
     flagged = temporal.flag_anchors(rows, F.col("PATID").cast("string"), F.col("dateAcquired"), events)
     out = flagged.select(
@@ -256,3 +259,20 @@ def attach_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:
         load(spark, tables_dir, "study_ecgs", with_order=True).filter(F.col("PATID").isNotNull()), "PATID", order_struct(), ["DOB", "Birth_Year", "SEX"]
     )
     return cohorts.attach_deaths(people, _ahs_deaths(spark, tables_dir))
+
+
+# ---- mortality study -----------------------------------------------------
+
+
+def ecg_study_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every assigned AHS ECG with its record set, age, sex, prior-year history
+    and death labels, written as Parquet."""
+    rows = study.study_rows(load(spark, tables_dir, "ecg"), record_sets(spark, tables_dir))
+    known = study.with_outcomes(rows, build.AHS_MORE["demographics"](spark, tables_dir), _ahs_deaths(spark, tables_dir))
+    flagged = temporal.flag_anchors(known, F.col("PATID").cast("string"), F.col("ecg_time"), _ahs_care_events(spark, tables_dir))
+    return _persist(spark, flagged.select(*known.columns, "has_EHR_1yr_lookback"), "ecg-study")
+
+
+def study_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who the mortality study describes: size, age, sex, history and deaths per record set."""
+    return study.study_characteristics(ecg_study_table(spark, tables_dir))

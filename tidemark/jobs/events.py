@@ -38,9 +38,9 @@ def ahs_events(spark: SparkSession, tables_dir: str, components=None, cohort: Da
     return build.union_events(build.build_events(spark, tables_dir, "ahs", components, cohort))
 
 
-def _build_and_write(spark, tables_dir, source, name):
+def _build_and_write(spark, tables_dir, source, name, components=None):
     out = fs.fresh_dir(spark, name)
-    events = build.union_events(build.build_events(spark, tables_dir, source))
+    events = build.union_events(build.build_events(spark, tables_dir, source, components))
     build.write_flat(events, out)
     written = spark.read.parquet(out)
     # Report rows and distinct subjects per component of this build.
@@ -48,10 +48,13 @@ def _build_and_write(spark, tables_dir, source, name):
     return written
 
 
-def mimic_event_build(spark: SparkSession, tables_dir: str) -> DataFrame:
+def mimic_event_build(spark: SparkSession, tables_dir: str | dict[str, str], components=None) -> DataFrame:
     """Build every MIMIC component, write flat Parquet parts of at most
-    100,000 rows, report rows and subjects per component, return the rows."""
-    return _build_and_write(spark, tables_dir, "mimic", "mimic-events")
+    100,000 rows, report rows and subjects per component, return the rows.
+
+    ``tables_dir`` may map each table to a path of its own, gzip CSV included;
+    a path for ``lab_dictionary`` adds lab names."""
+    return _build_and_write(spark, tables_dir, "mimic", "mimic-events", components)
 
 
 def ahs_event_build(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,6 +75,14 @@ def bucketed_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.read_store_data(spark, mimic_store(spark, tables_dir))
 
 
+def ahs_patient_store(spark: SparkSession, tables_dir: str, components=None) -> DataFrame:
+    """Store the events of every AHS table patient-bucketed, diagnoses and
+    procedures with their descriptions, and return the stored rows."""
+    root = fs.fresh_dir(spark, "ahs-store")
+    store.write_store(spark, root, build.build_events(spark, tables_dir, "ahs_described", components), "ahs", BUCKETS)
+    return store.read_store_data(spark, root)
+
+
 def component_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store every component, then recompute labs and refresh the store."""
     root = mimic_store(spark, tables_dir)

@@ -10,10 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators import ahs, exposure, mimic
-from tidemark.operators.codes import codebook_fixed_width as fixed_width_book
 from tidemark.operators.codes import codebook_from_versioned
 from tidemark.plans import build
-from tidemark.sources.tables import load, read_raw, table_path
+from tidemark.sources.tables import load
 
 
 def mimic_admissions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,11 +132,7 @@ def ahs_demographics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def codebook_fixed_width(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both code lists that come as fixed-width text, one vocabulary each."""
-    lines = read_raw(spark, table_path(tables_dir, "code_lines"))
-    book = lambda name: fixed_width_book(
-        lines.filter(F.col("book") == name).select(F.col("line").alias("value"), F.lit(name).alias("_file"), F.col("line_no").alias("_row")), name
-    )
-    return book("icd10ca").unionByName(book("cci"))
+    return build.ahs_codebooks(spark, tables_dir)
 
 
 def drug_exposure_periods(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import (
     audit_text,
+    clean_description,
     clean_text,
     concat_code,
     lookup,
@@ -23,6 +24,7 @@ from tidemark.functions.exprs import (
     unwrap_id,
 )
 from tidemark.functions.schema import is_valid_event
+from tidemark.operators.codes import longest_prefix
 from tidemark.operators.events import event_struct, explode_events, finish, single_event
 from tidemark.operators.ordering import file_position, first_per_key
 from tidemark.sources.tables import order_struct
@@ -196,12 +198,14 @@ def code_slots(n: int, prefix: str, time_col: str, date_suffix: str | None = Non
     return F.array(*structs)
 
 
-def _slot_events(rows, slots, code_prefix, event_type, source_table, descriptions=None):
+def _slot_events(rows, slots, code_prefix, event_type, source_table, codebook=None):
     unpivoted = rows.select(_sid().alias("_sid"), F.inline(slots)).filter(
         F.col("code").isNotNull() & (F.col("code") != "") & F.col("time").isNotNull()
     )
-    if descriptions is not None:
-        unpivoted = unpivoted.join(descriptions, "code", "left")
+    if codebook is not None:
+        text = clean_description(F.col("description"), "unknown code", "<na>")
+        described = longest_prefix(unpivoted, codebook, vocab_col=None).select("code", text.alias("description"))
+        unpivoted = unpivoted.join(described, "code", "left")
     else:
         unpivoted = unpivoted.withColumn("description", F.lit(None).cast("string"))
     return single_event(
@@ -216,24 +220,25 @@ def _slot_events(rows, slots, code_prefix, event_type, source_table, description
     )
 
 
-def ahs_diagnoses(dad: DataFrame, ed: DataFrame, descriptions: DataFrame | None = None) -> DataFrame:
+def ahs_diagnoses(dad: DataFrame, ed: DataFrame, codebook: DataFrame | None = None) -> DataFrame:
     """Diagnosis events from abstract slots 1..25 (at admission) and visit
     slots 1..10 (at the visit).  ``value_num`` is the slot number, so blank
-    slots leave gaps.  ``descriptions`` is an optional ``(code, description)``
-    table already resolved for the codes present."""
+    slots leave gaps.  With a ``codebook`` each event carries the description
+    of its code's longest known prefix."""
     d = dad.filter(F.col("PATID").isNotNull() & F.col("ADMITDATE_DT").isNotNull())
     e = ed.filter(F.col("PATID").isNotNull() & F.col("VISIT_DATE_DT").isNotNull())
-    from_dad = _slot_events(d, code_slots(25, "DXCODE", "ADMITDATE_DT"), "DIAGNOSIS//ICD10CA//", "diagnosis", DAD_TABLE, descriptions)
-    from_ed = _slot_events(e, code_slots(10, "DXCODE", "VISIT_DATE_DT"), "DIAGNOSIS//ICD10CA//", "diagnosis", ED_TABLE, descriptions)
+    from_dad = _slot_events(d, code_slots(25, "DXCODE", "ADMITDATE_DT"), "DIAGNOSIS//ICD10CA//", "diagnosis", DAD_TABLE, codebook)
+    from_ed = _slot_events(e, code_slots(10, "DXCODE", "VISIT_DATE_DT"), "DIAGNOSIS//ICD10CA//", "diagnosis", ED_TABLE, codebook)
     return finish(from_dad.unionByName(from_ed))
 
 
-def ahs_procedures(dad: DataFrame, descriptions: DataFrame | None = None) -> DataFrame:
+def ahs_procedures(dad: DataFrame, codebook: DataFrame | None = None) -> DataFrame:
     """Procedure events from abstract slots 1..20, each at its own date or
-    else the admission date; rows still without a time are dropped."""
+    else the admission date; rows still without a time are dropped.  A
+    ``codebook`` describes them as in :func:`ahs_diagnoses`."""
     d = dad.filter(F.col("PATID").isNotNull())
     slots = code_slots(20, "PROCCODE", "ADMITDATE_DT", date_suffix="_DT", fallback_time="ADMITDATE_DT")
-    return finish(_slot_events(d, slots, "PROCEDURE//CCI//", "procedures", DAD_TABLE, descriptions))
+    return finish(_slot_events(d, slots, "PROCEDURE//CCI//", "procedures", DAD_TABLE, codebook))
 
 
 def ahs_ecgs(ecg: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import floor_days, fractional_days, minus_years, strip
@@ -266,19 +266,23 @@ def death_audit(deaths: DataFrame) -> DataFrame:
     )
 
 
+def death_within(days, index_time: Column, event_time: Column, death_event: Column) -> Column:
+    """1 for a death at most ``days`` whole days after the index time, 0 for a
+    subject followed for longer than that, null for a censored one."""
+    d = floor_days(event_time, index_time)
+    return F.when((d <= days) & death_event, F.lit(1)).when(d > days, F.lit(0))
+
+
 def horizon_labels(outcomes: DataFrame, horizons=(30, 365), keep_censored: bool = False) -> DataFrame:
-    """Death within N days of the index time, per horizon.
+    """:func:`death_within` each horizon, one row per horizon.
 
-    ``outcomes`` has ``patient_id, ecg_time, event_time, death_event``.  With
-    ``d`` the floor of days from index to event: 1 if ``d <= N`` and a death,
-    0 if ``d > N``; otherwise censored (dropped unless ``keep_censored``).
+    ``outcomes`` has ``patient_id, ecg_time, event_time, death_event``.  Censored
+    rows are dropped unless ``keep_censored``.
     """
-    d = floor_days(F.col("event_time"), F.col("ecg_time"))
     rows = outcomes.filter(F.col("patient_id").isNotNull() & F.col("ecg_time").isNotNull())
     per = rows.select("*", F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_days"))
-    label = F.when((d <= F.col("horizon_days")) & F.col("death_event"), F.lit("1")).when(
-        d > F.col("horizon_days"), F.lit("0")
-    ).otherwise(F.lit("censored"))
+    within = death_within(F.col("horizon_days"), F.col("ecg_time"), F.col("event_time"), F.col("death_event"))
+    label = F.coalesce(within.cast("string"), F.lit("censored"))
     out = per.select("patient_id", "ecg_time", F.col("horizon_days").cast("int"), label.alias("label_class"))
     if keep_censored:
         return out

@@ -20,12 +20,29 @@ from pyspark.sql import functions as F
 from tidemark.functions.exprs import integer_text
 from tidemark.functions.schema import EVENT_COLUMNS, normalize_events
 from tidemark.operators import ahs, mimic
-from tidemark.operators.codes import codebook_from_versioned
+from tidemark.operators.codes import codebook_fixed_width, codebook_from_versioned, vocabulary
 from tidemark.operators.cohorts import ahs_death_table, subject_universe
-from tidemark.sources.tables import load
+from tidemark.sources.tables import load, read_raw, table_path
 
 Component = Callable[[SparkSession, str], DataFrame]
 
+
+def lab_labels(spark: SparkSession, tables_dir: str | dict[str, str]) -> DataFrame | None:
+    """Names of lab tests, if ``tables_dir`` gives a path for ``lab_dictionary``."""
+    named = isinstance(tables_dir, dict) and "lab_dictionary" in tables_dir
+    return load(spark, tables_dir, "lab_dictionary") if named else None
+
+
+def ahs_codebooks(spark: SparkSession, tables_dir: str | dict[str, str]) -> DataFrame:
+    """Vocabularies ``icd10ca`` (diagnoses) and ``cci`` (procedures), which come
+    as fixed-width text."""
+    lines = read_raw(spark, table_path(tables_dir, "code_lines"))
+    book = lambda name: codebook_fixed_width(
+        lines.filter(F.col("book") == name).select(F.col("line").alias("value"), F.lit(name).alias("_file"), F.col("line_no").alias("_row")), name
+    )
+    return book("icd10ca").unionByName(book("cci"))
+
+
 MIMIC_COMPONENTS: dict[str, Component] = {
     "admissions": lambda spark, d: mimic.mimic_admissions(load(spark, d, "admissions")),
     "eds": lambda spark, d: mimic.mimic_ed_stays(load(spark, d, "edstays")),
@@ -34,7 +51,7 @@ MIMIC_COMPONENTS: dict[str, Component] = {
         load(spark, d, "admissions", with_order=True),
         codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True)),
     ),
-    "labs": lambda spark, d: mimic.mimic_labs(load(spark, d, "labevents")),
+    "labs": lambda spark, d: mimic.mimic_labs(load(spark, d, "labevents"), lab_labels(spark, d)),
     "medicines": lambda spark, d: mimic.mimic_medications(load(spark, d, "prescriptions")),
     "ecgs": lambda spark, d: mimic.mimic_ecgs(load(spark, d, "ecg_records", with_order=True)),
     "demographics": lambda spark, d: mimic.mimic_demographics(load(spark, d, "patients", with_order=True)),
@@ -49,6 +66,17 @@ AHS_COMPONENTS: dict[str, Component] = {
 }
 
 # Components that a build runs only when it names them.
+MIMIC_MORE: dict[str, Component] = {
+    "procedures": lambda spark, d: mimic.mimic_procedures(
+        load(spark, d, "procedures_icd"), codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True), kind="procedure")
+    ),
+    "ed_diagnosis": lambda spark, d: mimic.mimic_ed_diagnoses(
+        load(spark, d, "ed_diagnosis"), load(spark, d, "edstays", with_order=True),
+        codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True)),
+    ),
+    "censor": lambda spark, d: mimic.mimic_censor(load(spark, d, "censor_labels")),
+}
+
 AHS_MORE: dict[str, Component] = {
     "labs": lambda spark, d: ahs.ahs_labs(load(spark, d, "lab_results", with_order=True)),
     "medicines": lambda spark, d: ahs.ahs_medications(load(spark, d, "dispenses", with_order=True)),
@@ -57,8 +85,20 @@ AHS_MORE: dict[str, Component] = {
     "censor": lambda spark, d: ahs.ahs_censor(ahs_deaths(spark, d)),
 }
 
-SOURCES = {"mimic": MIMIC_COMPONENTS, "ahs": AHS_COMPONENTS | AHS_MORE}
-DEFAULTS = {"mimic": tuple(MIMIC_COMPONENTS), "ahs": tuple(AHS_COMPONENTS)}
+# The coded components again, with the description of each code.
+AHS_DESCRIBED: dict[str, Component] = {
+    "diagnosis": lambda spark, d: ahs.ahs_diagnoses(
+        load(spark, d, "dad"), load(spark, d, "ed_visits"), vocabulary(ahs_codebooks(spark, d), "icd10ca")
+    ),
+    "procedures": lambda spark, d: ahs.ahs_procedures(load(spark, d, "dad"), vocabulary(ahs_codebooks(spark, d), "cci")),
+}
+
+SOURCES = {
+    "mimic": MIMIC_COMPONENTS | MIMIC_MORE,
+    "ahs": AHS_COMPONENTS | AHS_MORE,
+    "ahs_described": AHS_COMPONENTS | AHS_MORE | AHS_DESCRIBED,
+}
+DEFAULTS = {"mimic": tuple(MIMIC_COMPONENTS), "ahs": tuple(AHS_COMPONENTS), "ahs_described": tuple(AHS_COMPONENTS | AHS_MORE)}
 
 
 def ahs_deaths(spark: SparkSession, tables_dir: str) -> DataFrame:

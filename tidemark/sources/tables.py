@@ -140,6 +140,31 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
         ("icd_version", INT, True),
         ("long_title", STR, True),
     ],
+    "procedures_icd": [
+        ("subject_id", LONG, True),
+        ("hadm_id", LONG, True),
+        ("seq_num", INT, False),
+        ("chartdate", TS, False),
+        ("icd_code", STR, True),
+        ("icd_version", INT, True),
+    ],
+    "ed_diagnosis": [
+        ("subject_id", LONG, True),
+        ("stay_id", LONG, True),
+        ("seq_num", INT, False),
+        ("icd_code", STR, True),
+        ("icd_version", INT, True),
+        ("icd_title", STR, False),
+    ],
+    "censor_labels": [
+        ("patient_id", LONG, True),
+        ("censor_time", TS, True),
+        ("death_event", STR, True),
+    ],
+    "lab_dictionary": [
+        ("itemid", LONG, True),
+        ("label", STR, True),
+    ],
     "dad": _dad_columns(),
     "ed_visits": [
         ("PATID", LONG, True),
