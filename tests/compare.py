@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 
 import duckdb
 import numpy as np
@@ -16,6 +17,8 @@ TABLES = list(TABLE_COLUMNS)
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
     for name in TABLES:
+        if not os.path.exists(f"{tables_dir}/{name}.parquet"):
+            continue  # a table that comes from elsewhere
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     return con.execute(sql).fetch_df()
 

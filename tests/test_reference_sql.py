@@ -75,6 +75,8 @@ JOBS = {
     "history_stats": cohorts.history_stats,
     "ecg_history_flag": cohorts.ecg_history_flag,
     "link_nearest_encounter": cohorts.link_nearest_encounter,
+    "ecg_study_table": cohorts.ecg_study_table,
+    "study_characteristics": cohorts.study_characteristics,
 }
 
 
@@ -83,7 +85,8 @@ def test_every_statement_has_a_job():
     assert set(names()) - helpers <= set(JOBS)
 
 
-NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct", "hit_rate", "min_value", "max_value")
+NUMERIC = ("value_num", "time_diff_days", "share", "fan_out", "share_with_codes", "mean_codes", "pct", "hit_rate", "min_value", "max_value", "age", "mean_age", "sd_age",
+           "pct_female", "pct_history", "pct_death_30d", "pct_death_365d")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
