@@ -35,7 +35,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words a mix with source weights 5, 2, 1 takes of every document."""
+    """How many words a mix with source weights 5, 2, 1 takes of every document, and into which shards."""
     return mixing.Mix(_table(spark, folder, "documents")).taken()
 
 

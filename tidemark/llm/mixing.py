@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.text import WORD, drop_clashes, written
+from tidemark.llm.text import WORD, written
 
 HASH_BITS = 40
 
@@ -125,9 +125,23 @@ class Mix:
         return F.col("passes") + (F.col("place") <= F.col("cut")).cast("int")
 
     def taken(self) -> DataFrame:
-        """``doc_id, size, source_size, target, taken, times`` for every document."""
-        return self._joined(self.sizes, self.sources).select(
-            "doc_id", "size", "source_size", "target", (F.col("size") * self._times()).alias("taken"), self._times().alias("times")
+        """``doc_id, size, source_size, target, taken, times, shards`` for every document.
+
+        The mix is dealt and written, and what its shards hold is counted:
+        ``shards`` has the shard of each pass that takes the document.
+        """
+        copy = F.struct(F.col("_pass").alias("pass"), F.col("_shard").alias("shard"))
+        held = written(self._dealt(), "mix").groupBy(F.col("_doc")[self._id].alias("_d"), F.col("_source").alias("_s"))
+        held = held.agg(F.count(F.lit(1)).alias("_held"), F.array_sort(F.collect_set(copy))["shard"].alias("_shards"))
+        # Rows that repeat an id within a source are taken alike, so they share what is held.
+        alike = self.sizes.groupBy(F.col("doc_id").alias("_i"), F.col("source").alias("_o")).agg(F.count(F.lit(1)).alias("_rows"))
+        held = alike.join(held, F.col("_i").eqNullSafe(F.col("_d")) & F.col("_o").eqNullSafe(F.col("_s")), "left")
+        times = F.coalesce(F.col("_held") / F.col("_rows"), F.lit(0)).cast("int")
+        held = held.select("_i", "_o", times.alias("times"), F.coalesce("_shards", F.array().cast("array<int>")).alias("shards"))
+        return (
+            self._joined(self.sizes, self.sources)
+            .join(held, F.col("doc_id").eqNullSafe(F.col("_i")) & F.col("source").eqNullSafe(F.col("_o")))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("times")).alias("taken"), "times", "shards")
         )
 
     def shards(self) -> DataFrame:
@@ -153,10 +167,13 @@ class Mix:
         Rows of a shard come together in random order; a shard larger than a
         partition is spread over several by block.
         """
-        docs = drop_clashes(self._docs, ["_times", "_shard", "_order"])
-        names = [F.col(f"`{c}`") for c in docs.columns]
+        return self._dealt().select("_doc.*")
+
+    def _dealt(self) -> DataFrame:
+        """The mixed rows as ``_doc``, with their ``_source``, ``_pass`` and ``_shard``."""
+        names = [F.col(f"`{c}`") for c in self._docs.columns]
         named = self.sources.select(F.col("source").alias("_source"), "passes", "cut", "n_blocks")
-        packed = docs.select(F.struct(*names).alias("_doc"), F.col(self._source).alias("source"), _place(F.col(self._id), self._seed).alias("place"))
+        packed = self._docs.select(F.struct(*names).alias("_doc"), F.col(self._source).alias("source"), _place(F.col(self._id), self._seed).alias("place"))
         placed = packed.join(named, F.col("source").eqNullSafe(F.col("_source")))
         copies = placed.filter(self._times() > 0).withColumn("pass", F.explode(F.sequence(F.lit(0), self._times() - 1)))
         where = written(self.shards(), "shards")
@@ -164,5 +181,6 @@ class Mix:
             copies.withColumn("block", self._block())
             .join(where, F.col("source").eqNullSafe(F.col("_s")) & (F.col("pass") == F.col("_p")) & (F.col("block") == F.col("_b")))
             .withColumn("_order", F.xxhash64("place", "pass", F.lit(self._seed)))
-            .repartition("shard", "block").sortWithinPartitions("shard", "_order").select("_doc.*")
+            .repartition("shard", "block").sortWithinPartitions("shard", "_order")
+            .select("_doc", "_source", F.col("pass").alias("_pass"), F.col("shard").alias("_shard"))
         )
