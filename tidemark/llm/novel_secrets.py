@@ -5,6 +5,7 @@ long token near a sensitive word is a candidate.  Zstandard is primed with a
 dictionary of common identifiers and the text around the candidate; the bytes
 that the candidate adds to the compressed context are its novelty.  Names, paths
 and repeated placeholders add little; random credentials add about their length.
+Strings without a digit have to add more, since long words are among them.
 """
 
 from __future__ import annotations
@@ -34,16 +35,25 @@ credential credentials authorization authentication bearer access_key secret_key
 client_id client_secret session_id request response header content-type application/json application/xml text/html
 https://www.example.com/index.html http://localhost:8080/ /usr/local/bin /etc/config /var/log/ /home/user/
 getElementById addEventListener toString getInstance createConnection connectionString database_url
+AbstractFactory SingletonProvider ServiceManager RequestHandler ResponseBuilder NullPointerException IllegalArgument
+validateSignature refreshExpired encryptedStorage createdTimestamp updateRegistration customerRelationship
+international organization responsibility administration communication understanding characteristic environmental
 placeholder_value your_api_key_here your_secret_token_here change_me_please xxxxxxxxxxxxxxxx 0123456789abcdef
 ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz 0123456789
 """
 
+#: Goes before short contexts, so that the compressor knows how common each letter is.
+PROSE = (
+    "Just five quick examples show how words from many languages join: zwölf große Boxkämpfer jagen, "
+    "voix ambiguë d'un cœur, and people who know them give back every kind of job. "
+)
+
 
 class NoveltyScanner:
     """Finds (kind, start, end) spans of one text; offsets are code points."""
 
-    def __init__(self, reach: int = 80, novelty: float = 0.7):
-        self.reach, self.novelty = reach, novelty
+    def __init__(self, reach: int = 80, novelty: float = 0.7, letters_novelty: float = 0.85):
+        self.reach, self.novelty, self.letters_novelty = reach, novelty, letters_novelty
         primed = zstandard.ZstdCompressionDict(IDENTIFIERS.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         self._zstd = zstandard.ZstdCompressor(level=12, dict_data=primed, write_content_size=False)
 
@@ -74,10 +84,10 @@ class NoveltyScanner:
                 if start < last or any(s < end and start < e for s, _, e in known):
                     continue
                 last = end
-                if not (re.search("[0-9]", token) and re.search("[A-Za-z]", token)):
-                    continue
-                added = self.added_bytes(text[max(0, start - self.reach) : start], token, text[end : end + self.reach])
-                if added >= self.novelty * len(token):
+                before, after, measured, least = text[max(0, start - self.reach) : start], text[end : end + self.reach], token, self.novelty
+                if not re.search("[0-9]", token):  # perhaps a long word, or a constant's name in capitals
+                    before, measured, least = PROSE + before, token.lower() if token.isupper() else token, self.letters_novelty
+                if self.added_bytes(before, measured, after) >= least * len(token):
                     found.append((start, 3, end))
         return found
 
