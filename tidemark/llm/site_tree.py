@@ -203,28 +203,31 @@ def main_text(
 ) -> DataFrame:
     """``pages`` (columns ``keep``, default all but the html) with ``text`` and ``n_chars``.
 
-    Text in ``article`` and ``main`` stays, and elements named as furniture go.
-    Of all other branches, those whose importance is below ``least``
-    on at least ``evidence`` pages of their host go too.  Blocks are joined by
+    Elements named as furniture go.  Of all other branches, those whose
+    importance is below ``least`` on at least ``evidence`` pages of their host go
+    too; inside ``article`` and ``main`` that takes half the importance and twice
+    the pages.  Blocks are joined by
     line feeds, white space inside a block becomes one space.  Null and empty
     pages give an empty text; pages without a host are judged on their own.
     """
     cut = branch_importance(pages, url, html).filter((F.col("importance") < least) & (F.col("pages") >= evidence))
-    cut = written(cut.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut")), "furniture")
+    sure = F.when((F.col("importance") < least / 2) & (F.col("pages") >= 2 * evidence), F.col("path"))
+    cut = cut.groupBy(F.col("host").alias("_host")).agg(F.collect_set("path").alias("_cut"), F.collect_set(sure).alias("_sure"))
+    cut = written(cut, "furniture")
 
     @F.pandas_udf("text string, n_chars long")
-    def extract(documents: pd.Series, cuts: pd.Series) -> pd.DataFrame:
+    def extract(documents: pd.Series, cuts: pd.Series, sure_cuts: pd.Series) -> pd.DataFrame:
         rows = []
-        for page, paths in zip(documents, cuts):
-            low = set(paths) if paths is not None else set()
+        for page, *paths in zip(documents, cuts, sure_cuts):
+            low = {place: set(p) if p is not None else set() for place, p in zip(("open", "article"), paths)}
             kept = [
                 text for path, text, place in PageBlocks(page or "").blocks
-                if place == "article" or place == "open" and low.isdisjoint(branches(path))
+                if place in low and low[place].isdisjoint(branches(path))
             ]
             rows.append("\n".join(kept))
         return pd.DataFrame({"text": rows, "n_chars": list(map(len, rows))})
 
     names = [c for c in (keep or pages.columns) if c not in ("text", "n_chars") and (keep or c != html)]
-    source = drop_clashes(pages, ["_host", "_cut", "_main"])
-    joined = source.join(cut, host_of(F.col(url)) == F.col("_host"), "left").withColumn("_main", extract(F.col(html), F.col("_cut")))
+    source = drop_clashes(pages, ["_host", "_cut", "_sure", "_main"])
+    joined = source.join(cut, host_of(F.col(url)) == F.col("_host"), "left").withColumn("_main", extract(F.col(html), F.col("_cut"), F.col("_sure")))
     return joined.select(*[F.col(f"`{c}`") for c in names], "_main.*")
