@@ -1,4 +1,4 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``pages``, ``labels``, ``embeddings``.
+"""Corpus jobs over a folder of tables: ``documents``, ``benchmark``, ``pages``, ``labels``, ``embeddings``.
 
 Each function takes a session and the folder and returns the job's whole result.
 """
@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import kd_shards, mixing, near_copies, novel_secrets, packing, perplexity, prefix_forest, sentence_spans, site_tree, toxicity
+from tidemark.llm import kd_shards, mixing, near_copies, novel_secrets, packing, part_codes, perplexity, prefix_forest, sentence_spans, site_tree, target_sampling, toxicity
 
 #: Names the folder with tokenizer files; it has to exist on every executor.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -83,3 +83,13 @@ def repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return near_copies.near_copies(_table(spark, folder, "documents"), shingle=3, radius=3)
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as eight codebook indexes, with its error."""
+    return part_codes.compress_vectors(_table(spark, folder, "embeddings"))
+
+
+def benchmark_like(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts by single words, and the tenth drawn by it."""
+    return target_sampling.sample_like(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), percent=10, longest=1)
