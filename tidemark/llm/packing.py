@@ -17,6 +17,7 @@ import zlib
 from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -57,31 +58,48 @@ def fullest(counts: Counter[int], room: int) -> list[int]:
 class WordTokenizer:
     """Token ids of whole texts; remembers the ids of words it has met.
 
-    Only for tokenizers that ignore case and never merge across white space.
-    The first ``memory`` different words are kept, which holds all common ones.
+    Only for byte-level BPE tokenizers that ignore case and never merge across white
+    space, nor a letter or digit with a mark.  The first ``memory`` different words
+    are kept, which holds all common ones; others are forgotten after their texts.
     """
 
+    #: ASCII marks that start a new token behind a letter or digit; an apostrophe may not.
+    MARKS = bytes(b for b in range(33, 127) if not chr(b).isalnum() and chr(b) != "'")
+    #: Byte-level vocabularies write bytes that don't print as the characters from 256 on.
+    UNPRINTED = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
+
     def __init__(self, path: str, memory: int = 800_000):
-        self._model = Tokenizer.from_file(path)
+        self._tokenizer = Tokenizer.from_file(path)
+        self._pieces = self._tokenizer.model.tokenize
         self._ids: dict[bytes, bytes] = {}
         self._memory = memory
 
+    def _learn(self, word: bytes) -> list[bytes]:
+        """Adds the ids of ``word``; returns the words added, its parts included."""
+        if word in self._ids:
+            return []
+        text, stem, parts = word.decode(), word.rstrip(self.MARKS), []
+        lower = text.lower()
+        # Letters whose lower case depends on their place or takes several characters are left to the tokenizer.
+        if text.isalpha() and (text.isascii() or "\u03a3" not in text and len(lower) == len(text) and is_normalized("NFC", text) and is_normalized("NFC", lower)):
+            ids = array("I", [t.id for t in self._pieces(lower.encode().decode("latin-1").translate(self.UNPRINTED))]).tobytes()
+        elif stem and stem != word and b"<|" not in word and stem.decode()[-1].isalnum():
+            parts = self._learn(stem) + self._learn(word[len(stem) :])
+            ids = self._ids[stem] + self._ids[word[len(stem) :]]
+        else:
+            ids = array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self._ids[word] = ids
+        return [*parts, word]
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         # A special token's name counts only as it is written, so its case must stay.
         split = [(t.encode() if "<|" in t else t.encode().lower()).split() for t in texts]
-        known = self._ids
-        unseen = {w for words in split for w in words if w not in known}
-        # A mark behind a letter or digit is a token of its own: only the stem needs the model.
-        marked = {w for w in unseen if w[-1:] in (b",", b".") and w[-2:-1].isalnum()}
-        new = list({w for w in {b",", b".", *(w[:-1] for w in marked), *(unseen - marked)} if w not in known})
-        if len(known) + len(unseen) > self._memory:
-            known = {w: known[w] for words in (*split, [w[:-1] for w in marked], [b",", b"."]) for w in words if w in known}
-        for at in range(0, len(new), 10_000):
-            some = new[at : at + 10_000]
-            encoded = self._model.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update((word, array("I", got.ids).tobytes()) for word, got in zip(some, encoded, strict=True))
-        known.update((w, known[w[:-1]] + known[w[-1:]]) for w in marked)
-        return [np.frombuffer(b"".join(map(known.__getitem__, words)), "<u4") for words in split]
+        room = max(self._memory - len(self._ids), 0)
+        added = [w for word in set().union(*split).difference(self._ids) for w in self._learn(word)]
+        encoded = [np.frombuffer(b"".join(map(self._ids.__getitem__, words)), "<u4") for words in split]
+        for word in added[room:]:
+            del self._ids[word]
+        return encoded
 
 
 @functools.cache
