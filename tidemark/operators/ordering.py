@@ -5,9 +5,9 @@ Two patterns recur in the jobs and both must scale:
 * "the first row per key in file order" is a grouped ``min_by`` over the
   file-order ordinal.  It is an aggregate, so Spark combines partially on the
   map side and a hot key never lands whole in one task.
-* "the 1-based position of each row in some total order" is a distributed
-  ``zipWithIndex``: a range-partitioned sort, a per-partition row count, and a
-  running offset over the (small, one-row-per-partition) count table.
+* "the 1-based position of each row in some total order" comes from sorted
+  Parquet files: each file's rows are counted, and a row's place is the number of
+  rows in earlier files plus its row index.
 * positions in file order need no sort at all: the file-order ordinal is
   deterministic, so block counts, their running sum and a window within
   fixed-size blocks number the rows.
@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.schema import TIMELINE_KEYS
-from tidemark.sources.fs import checkpoint_dir
+from tidemark.sources.fs import fresh_dir
 
 
 def first_per_key(df: DataFrame, keys, order: Column, columns=None) -> DataFrame:
@@ -38,24 +38,21 @@ def with_position(df: DataFrame, keys: list[Column], name: str = "position") ->
     """Add a 1-based ``name`` column numbering rows in the order of ``keys``.
 
     Give ``keys`` a total order (or accept that fully tied rows swap).  The
-    sorted rows are checkpointed to the session's checkpoint folder so the
-    count pass and the numbering pass see the very same partitions.
+    sorted rows are written to the work folder once; the files' names and the
+    rows' places in them are fixed then, so a lost task is simply read again.
     """
-    checkpoint_dir(df.sparkSession)
-    cols = df.columns
-    tagged = df.orderBy(*keys).select(
-        "*",
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
+    path = fresh_dir(df.sparkSession, "ordered")
+    df.orderBy(*keys).write.parquet(path)
+    part, piece = (F.regexp_extract("_metadata.file_name", r"^part-(\d+)-.*?(?:-c(\d+))?\.", i).try_cast("bigint") for i in (1, 2))
+    rows = df.sparkSession.read.schema(df.schema).parquet(path).select(
+        "*", part.alias("_part"), F.coalesce(piece, F.lit(0)).alias("_piece"), F.col("_metadata.row_index").alias("_index")
     )
-    tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    local = F.col("_mono") - F.col("_part").cast("bigint") * F.lit(1 << 33)
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        *[F.col(c) for c in cols], (F.col("_offset") + local + F.lit(1)).cast("bigint").alias(name)
+    counts = rows.groupBy("_part", "_piece").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part", "_piece").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per file: safe to broadcast.
+    offsets = counts.select("_part", "_piece", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return rows.join(F.broadcast(offsets), ["_part", "_piece"]).select(
+        *[F.col(f"`{c}`") for c in df.columns], (F.col("_offset") + F.col("_index") + 1).cast("bigint").alias(name)
     )
 
 

@@ -1,15 +1,13 @@
 """Exactly-once streaming ingest of lab results into the bucketed store.
 
 Lab results arrive as a stream of files.  Each micro-batch is turned into lab
-events by the same rules as the batch extractor, given its subjects' buckets,
-and written to its own folder ``components/labs/stream/batch=<id>/``.  The
-write overwrites that folder, so a batch that is re-run after a failure
-replaces its own earlier attempt instead of adding to it; Structured
-Streaming's checkpoint records which batches are committed, so a restart
-neither skips nor repeats input.  Finalizing adds the finished batches to the
-labs that the store holds already: the manifest lists each batch folder by name,
-so a batch of a stream that stopped half-way is part of no dataset until the
-stream has run to its end.
+events by the same rules as the batch extractor and written to a folder of its own,
+which a ledger then names.  Structured Streaming's checkpoint records which
+batches are committed and gives a batch that runs again the same input; the ledger
+knows it already, so a restart neither skips nor repeats rows.
+
+Appending adds all batches that the store lacks in one scan and one write, however many
+came in since the last time.
 """
 
 from __future__ import annotations
@@ -18,13 +16,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.functions.schema import normalize_events
 from tidemark.operators.mimic import mimic_labs
 from tidemark.plans import store
-from tidemark.sources import fs
 from tidemark.sources.tables import conform
 
-STAGE = "components/labs/stream"
 CHECKPOINT = "_checkpoints/labs-stream"
 
 
@@ -39,9 +34,7 @@ def stage_lab_batches(spark: SparkSession, source: str, root: str, num_buckets:
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        events = mimic_labs(conform(batch, "labevents"))
-        staged = store.with_buckets(normalize_events(events), num_buckets)
-        staged.write.mode("overwrite").parquet(f"{root}/{STAGE}/batch={batch_id}")
+        store.stage_batch(spark, root, "labs", batch_id, mimic_labs(conform(batch, "labevents")), num_buckets)
         if on_batch is not None:
             on_batch(batch_id)
 
@@ -54,9 +47,12 @@ def stage_lab_batches(spark: SparkSession, source: str, root: str, num_buckets:
     query.awaitTermination()
 
 
-def ingest_labs(spark: SparkSession, source: str, root: str, num_buckets: int = 256,
-                max_files_per_trigger: int = 1, on_batch: Callable[[int], None] | None = None) -> dict:
-    """Stage every available batch, then add the batches to the store's labs."""
+def ingest_labs(spark: SparkSession, source: str, root: str, num_buckets: int = 256, max_files_per_trigger: int = 1,
+                on_batch: Callable[[int], None] | None = None, most_runs: int = 1) -> dict:
+    """Stage every available batch, then add the batches to the store's labs.
+
+    With ``most_runs`` 1, each bucket that gets rows is put in timeline order anew;
+    more make frequent small appends cheaper (see ``store.append_batches``).
+    """
     stage_lab_batches(spark, source, root, num_buckets, max_files_per_trigger, on_batch)
-    batches = sorted(fs.list_dirs(spark, f"{root}/{STAGE}"), key=lambda name: int(name.split("=")[1]))
-    return store.append_staged(spark, root, "labs", [f"{STAGE}/{name}" for name in batches], num_buckets)
+    return store.append_batches(spark, root, "labs", num_buckets, most_runs=most_runs)
