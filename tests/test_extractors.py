@@ -215,3 +215,43 @@ def test_routing_by_system_name(spark):
     out = {r["code"]: (r["vocabulary"], r["description"]) for r in codes.describe_routed(ev, book, ["icd10ca", "diagnosis_10"]).collect()}
     assert out["DIAGNOSIS//ICD-10-CA//M1000"] == ("icd10ca", "Gout")
     assert out["DIAGNOSIS//XYZ//M1000"] == ("diagnosis_10", "Other")
+
+
+def _delivery(spark, tmp_path, name, rows, ddl):
+    path = str(tmp_path / name)
+    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(path)
+    return path
+
+
+def test_builds_take_other_names_for_the_sequence_or_none(spark, tmp_path):
+    """Made-up codes of two stays, numbered 9 and 4 by a column of another name, or not at all."""
+    from tidemark.plans.build import build_events
+
+    day = dt.datetime(2150, 1, 5)
+    book = _delivery(spark, tmp_path, "dictionary", [("I10", 10, "Hypertension")], "icd_code string, icd_version int, long_title string")
+    stays = _delivery(spark, tmp_path, "admissions", [(1, 10, T0, T0), (1, 11, T0, T0)], "subject_id bigint, hadm_id bigint, admittime timestamp_ntz, dischtime timestamp_ntz")
+    rows = [(1, 10, 9, day, "I10", 10), (1, 10, 4, None, "B", 10), (1, 10, 5, day - dt.timedelta(days=1), " ", 10), (1, 11, 2, day, "Z", 10), (1, 11, 3, day, "A", 10), (1, 11, 3, day, "A", 10)]
+    types = "subject_id bigint, hadm_id bigint, {} int, chartdate timestamp_ntz, icd_code string, icd_version int"
+
+    def numbers(table, component, name):
+        paths = {table: _delivery(spark, tmp_path, f"{table}-{name}", rows, types.format(name)), "icd_dictionary": book, "admissions": stays}
+        events = build_events(spark, paths, "mimic", [component])[component]
+        return sorted((r.code.split("//")[-1], r.value_num) for r in events.collect())
+
+    listed = [("A", "3"), ("A", "3"), ("I10", "9"), ("Z", "2")]
+    for name in ("seq_num", "Sequence_Num", "proc_seq", "procedure_sequence", "seq"):
+        assert numbers("procedures_icd", "procedures", name) == listed
+    for name in ("sequence_num", "diag_seq", "dx_sequence", "seq"):
+        assert numbers("diagnoses_icd", "diagnosis", name) == [*listed[:2], ("B", "4"), *listed[2:]]
+    # By chart date, nulls last, then in file order; rows that are dropped leave a gap.
+    assert numbers("procedures_icd", "procedures", "other") == [("A", "2"), ("A", "3"), ("I10", "2"), ("Z", "1")]
+    assert numbers("diagnoses_icd", "diagnosis", "other") == [("A", "2"), ("A", "3"), ("B", "2"), ("I10", "1"), ("Z", "1")]
+
+
+def test_death_codes_may_end_in_any_white_space(spark):
+    from tidemark.operators.cohorts import ahs_death_table, subject_universe
+
+    codes = ["7\t", " 8 ", "\n10", "11\r\n", "07", "7 8", None]
+    dad = spark.createDataFrame([(i, T0, c, "f", i) for i, c in enumerate(codes)], "PATID bigint, DISDATE_DT timestamp_ntz, DISP string, _file string, _row bigint")
+    got = {r.PATID: r.death_source for r in ahs_death_table(subject_universe(dad), dad).collect()}
+    assert got == {0: "DAD", 1: "DAD", 2: "DAD", 3: "DAD", 4: None, 5: None, 6: None}

@@ -28,11 +28,7 @@ def diagnosis_codebook(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mimic_hosp_diagnoses(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return mimic.mimic_hosp_diagnoses(
-        load(spark, tables_dir, "diagnoses_icd"),
-        load(spark, tables_dir, "admissions", with_order=True),
-        diagnosis_codebook(spark, tables_dir),
-    )
+    return build.MIMIC_COMPONENTS["diagnosis"](spark, tables_dir)
 
 
 def mimic_labs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -225,7 +225,7 @@ def registry_deaths(registry: DataFrame) -> DataFrame:
         return registry.sparkSession.createDataFrame([], "PATID bigint, death_date timestamp_ntz, _file string, _row bigint")
     died = F.coalesce(F.col("DEATH_IND").cast("string").try_cast("double") == 1, F.lit(False))
     if "PERS_REAP_END_RSN_CODE_GRP" in registry.columns:
-        died = died | F.coalesce(F.lower(F.trim(F.col("PERS_REAP_END_RSN_CODE_GRP"))) == "died", F.lit(False))
+        died = died | F.coalesce(F.lower(strip(F.col("PERS_REAP_END_RSN_CODE_GRP"))) == "died", F.lit(False))
     return registry.filter(died).select(
         F.col("PATID").cast("bigint").alias("PATID"), F.col(col).cast("timestamp_ntz").alias("death_date"), "_file", "_row"
     )
@@ -239,7 +239,7 @@ def ahs_death_table(subjects: DataFrame, dad: DataFrame, sources=None) -> DataFr
     death dispositions are always the last source.  Within a source the
     first dated row in file order wins, not the earliest date.
     """
-    dad_deaths = dad.filter(F.trim(F.col("DISP")).isin(*DEATH_DISPOSITIONS) & F.col("DISDATE_DT").isNotNull()).select(
+    dad_deaths = dad.filter(strip(F.col("DISP")).isin(*DEATH_DISPOSITIONS) & F.col("DISDATE_DT").isNotNull()).select(
         "PATID", F.col("DISDATE_DT").alias("death_date"), "_file", "_row"
     )
     tagged = None

@@ -8,7 +8,7 @@ and a code-description lookup) and the positional ids (a distributed sort).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import (
@@ -29,7 +29,7 @@ from tidemark.functions.schema import is_valid_event
 from tidemark.operators.codes import longest_prefix
 from tidemark.operators.events import event_struct, explode_events, finish, single_event
 from tidemark.operators.ordering import file_position, first_per_key
-from tidemark.sources.tables import order_struct
+from tidemark.sources.tables import order_key, order_struct
 
 ADMISSIONS_TABLE = "hosp.admissions"
 EDSTAYS_TABLE = "ed.edstays"
@@ -49,19 +49,19 @@ def _sid(col="subject_id"):
 SEQUENCE_COLUMNS = ("seq_num", "sequence_num", "diag_seq", "proc_seq", "dx_sequence", "procedure_sequence", "seq")
 
 
-def with_sequence(df: DataFrame, time_col: str) -> DataFrame:
+def with_sequence(df: DataFrame, time_col: str | None = None) -> DataFrame:
     """``df`` with ``seq_num``: the first sequence column present, else rows
     numbered from 1 by time within subject and visit (admission, else stay,
-    else time).  Visits are small groups, so the numbering window is bounded.
+    else time).  Ties are numbered in file order if ``df`` carries it, else by code.
+    Visits are small groups, so the numbering window is bounded.
     """
     for name in SEQUENCE_COLUMNS:
         if name in df.columns:
             return df.withColumn("seq_num", F.col(name).try_cast("int"))
-    from pyspark.sql import Window
-
-    visit = [c for c in ("hadm_id", "stay_id") if c in df.columns]
-    visit_key = F.coalesce(*[F.col(c).cast("string") for c in visit]) if visit else F.col(time_col).cast("string")
-    w = Window.partitionBy(F.col("subject_id"), visit_key).orderBy(F.col(time_col).asc_nulls_last(), F.col("icd_code"))
+    visit = [c for c in ("hadm_id", "stay_id") if c in df.columns] or [time_col]
+    timed = [F.col(time_col).asc_nulls_last()] if time_col else []
+    ties = order_key() if "_row" in df.columns else [F.col("icd_code")]
+    w = Window.partitionBy("subject_id", F.coalesce(*[F.col(c).cast("string") for c in visit])).orderBy(*timed, *ties)
     return df.withColumn("seq_num", F.row_number().over(w))
 
 
@@ -188,12 +188,13 @@ def mimic_hosp_diagnoses(diagnoses: DataFrame, admissions: DataFrame, codebook:
 
     Rows need a non-blank code, a subject and an admission with a time.  The
     description is the longest-prefix title in the same ICD version's
-    codebook.  ``value_num`` is the sequence number.
+    codebook.  ``value_num`` is the sequence number, see :func:`with_sequence`.
     """
+    diagnoses = with_sequence(diagnoses.filter(F.col("subject_id").isNotNull()))
     times = admission_times(admissions).filter(F.col("admittime").isNotNull()).select("hadm_id", "admittime")
     dx = diagnoses.select(
         "subject_id", "hadm_id", "seq_num", "icd_version", strip(F.col("icd_code")).alias("code")
-    ).filter((F.col("code") != "") & F.col("subject_id").isNotNull())
+    ).filter(F.col("code") != "")
     # Distinct codes come from the diagnoses alone (bounded by the coding
     # system); they are described once and joined back.
     desc = diagnosis_descriptions(dx.select("code", "icd_version"), codebook)
@@ -251,12 +252,13 @@ def mimic_ed_diagnoses(ed_diagnoses: DataFrame, edstays: DataFrame, codebook: Da
 
 
 def mimic_procedures(procedures: DataFrame, codebook: DataFrame) -> DataFrame:
-    """Coded procedures at their chart date; ``value_num`` is the sequence.
+    """Coded procedures at their chart date; ``value_num`` is the sequence number,
+    see :func:`with_sequence`.
 
-    ``procedures`` has ``subject_id, hadm_id, seq_num, chartdate, icd_code,
-    icd_version``; descriptions come from the ``procedure_N`` vocabularies.
+    ``procedures`` has ``subject_id, hadm_id, chartdate, icd_code, icd_version`` and
+    perhaps a sequence column; descriptions come from the ``procedure_N`` vocabularies.
     """
-    px = with_sequence(procedures, "chartdate").select(
+    px = with_sequence(procedures.filter(F.col("subject_id").isNotNull()), "chartdate").select(
         F.col("subject_id").cast("bigint").alias("subject_id"),
         F.col("seq_num").cast("int").alias("seq_num"),
         F.col("chartdate").cast("timestamp_ntz").alias("chartdate"),

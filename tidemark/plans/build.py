@@ -47,7 +47,7 @@ MIMIC_COMPONENTS: dict[str, Component] = {
     "admissions": lambda spark, d: mimic.mimic_admissions(load(spark, d, "admissions")),
     "eds": lambda spark, d: mimic.mimic_ed_stays(load(spark, d, "edstays")),
     "diagnosis": lambda spark, d: mimic.mimic_hosp_diagnoses(
-        load(spark, d, "diagnoses_icd"),
+        load(spark, d, "diagnoses_icd", with_order=True),
         load(spark, d, "admissions", with_order=True),
         codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True)),
     ),
@@ -68,10 +68,10 @@ AHS_COMPONENTS: dict[str, Component] = {
 # Components that a build runs only when it names them.
 MIMIC_MORE: dict[str, Component] = {
     "procedures": lambda spark, d: mimic.mimic_procedures(
-        load(spark, d, "procedures_icd"), codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True), kind="procedure")
+        load(spark, d, "procedures_icd", with_order=True), codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True), kind="procedure")
     ),
     "ed_diagnosis": lambda spark, d: mimic.mimic_ed_diagnoses(
-        load(spark, d, "ed_diagnosis"), load(spark, d, "edstays", with_order=True),
+        load(spark, d, "ed_diagnosis", with_order=True), load(spark, d, "edstays", with_order=True),
         codebook_from_versioned(load(spark, d, "icd_dictionary", with_order=True)),
     ),
     "censor": lambda spark, d: mimic.mimic_censor(load(spark, d, "censor_labels")),

@@ -216,6 +216,16 @@ TABLE_COLUMNS: dict[str, list[tuple[str, str, bool]]] = {
 }
 
 
+# Names under which coded tables deliver the place of a code in its visit, in order
+# of preference.  A table with none of them keeps no such column, which tells
+# extractors to number the codes themselves.
+SEQUENCE_NAMES = {
+    "diagnoses_icd": ("seq_num", "sequence_num", "diag_seq", "dx_sequence", "seq"),
+    "ed_diagnosis": ("seq_num", "sequence_num", "diag_seq", "dx_sequence", "seq"),
+    "procedures_icd": ("seq_num", "sequence_num", "proc_seq", "procedure_sequence", "seq"),
+}
+
+
 def _cast(col: Column, src: T.DataType, target: str, name: str) -> Column:
     if target == TS:
         if isinstance(src, T.TimestampNTZType):
@@ -239,7 +249,8 @@ def conform(df: DataFrame, name: str, columns=None) -> DataFrame:
     """Give ``df`` the declared columns of table ``name``.
 
     Raises :class:`MissingColumnsError` naming every required column that is
-    absent.  Extra columns are dropped, optional ones filled with nulls.
+    absent.  Extra columns are dropped, optional ones filled with nulls, but for
+    sequence columns (see :data:`SEQUENCE_NAMES`).
     """
     spec = columns if columns is not None else TABLE_COLUMNS[name]
     lower = {c.lower(): c for c in df.columns}
@@ -250,6 +261,10 @@ def conform(df: DataFrame, name: str, columns=None) -> DataFrame:
     out = []
     for c, kind, _ in spec:
         src_name = c if c in types else lower.get(c.lower())
+        if c == "seq_num" and name in SEQUENCE_NAMES:
+            src_name = next((lower[n] for n in SEQUENCE_NAMES[name] if n in lower), None)
+            if src_name is None:
+                continue
         if src_name is None:
             out.append(F.lit(None).cast(kind).alias(c))
         else:
