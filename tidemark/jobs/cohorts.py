@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import unwrap_id
 from tidemark.jobs.events import ahs_events, mimic_events
-from tidemark.operators import audit, cohorts, study, temporal
+from tidemark.operators import audit, cohorts, readmissions, study, temporal
 from tidemark.operators.ordering import first_per_key
 from tidemark.plans import build
 from tidemark.sources import fs
@@ -69,6 +69,18 @@ def ecg_comorbidity_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def cardiac_readmissions(spark: SparkSession, tables_dir: str, ed_diagnoses: DataFrame) -> DataFrame:
+    """Every ECG of a patient discharged alive, with readmission and death within 30
+    days and cardiac history; emergency diagnoses are given.  Written as Parquet."""
+    records, diagnoses = load(spark, tables_dir, "ecg_records", with_order=True), load(spark, tables_dir, "diagnoses_icd")
+    admissions = load(spark, tables_dir, "admissions", with_order=True)
+    flags = cohorts.comorbidity_flags(
+        records, _anchored(spark, tables_dir), admissions, diagnoses, ed_diagnoses=ed_diagnoses, edstays=load(spark, tables_dir, "edstays", with_order=True)
+    )
+    study_table = readmissions.readmission_study(records, flags, readmissions.discharges(admissions, diagnoses), _mimic_deaths(spark, tables_dir))
+    return _persist(spark, study_table, "readmissions")
+
+
 def disease_prevalence(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cohorts.disease_prevalence(ecg_comorbidity_flags(spark, tables_dir))
 

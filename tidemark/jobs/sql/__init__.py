@@ -17,8 +17,8 @@ def names() -> list[str]:
     return sorted(p.stem for p in HERE.glob("*.sql"))
 
 
-def statement(name: str) -> str:
-    text = (HERE / f"{name}.sql").read_text()
+def statement(name: str, folder: Path = HERE) -> str:
+    text = (folder / f"{name}.sql").read_text()
 
     def inline(m):
         return "(" + statement(m.group(1)) + ")"

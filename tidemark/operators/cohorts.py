@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import floor_days, fractional_days, minus_years, strip
 from tidemark.operators.ordering import first_per_key, with_position
-from tidemark.operators.temporal import bins_between, day_number
 from tidemark.sources.tables import order_struct
 
 # Disease history map: ICD-9 and ICD-10 code prefixes (upper case) per disease.
@@ -60,88 +59,71 @@ def parse_code_list(text):
     return F.filter(F.split(cleaned, ","), lambda c: c != "")
 
 
+def code_set(*lists: Column) -> Column:
+    """The ascending distinct codes of several list-like texts, in any of the
+    spellings of :func:`parse_code_list`; nulls count as empty."""
+    parsed = [F.coalesce(parse_code_list(text), F.array().cast("array<string>")) for text in lists]
+    return F.array_sort(F.array_distinct(F.concat(*parsed)))
+
+
+def _visit_evidence(diagnoses: DataFrame, visit: str, ends: DataFrame) -> DataFrame:
+    """Per subject and visit with a mapped disease: 0/1 per disease and the visit's ``_end``."""
+    flags = disease_flags_for_version(F.upper(strip(F.col("icd_code"))), F.col("icd_version"))
+    found = diagnoses.filter(F.col("subject_id").isNotNull()).groupBy("subject_id", visit).agg(
+        *[F.max(flag.cast("int")).alias(d) for d, flag in flags.items()]
+    )
+    return found.filter(F.greatest(*flags) > 0).join(ends, visit, "left")
+
+
 def comorbidity_flags(records: DataFrame, anchored: DataFrame, admissions: DataFrame, diagnoses: DataFrame,
-                      years: int = 5) -> DataFrame:
+                      years: int = 5, ed_diagnoses: DataFrame | None = None, edstays: DataFrame | None = None) -> DataFrame:
     """0/1 ``hx_<disease>`` per ECG row from its own code lists and from the
     subject's hospital diagnoses of the linked admission or of admissions
     ending in ``[anchor - years, anchor]``.
 
-    ``anchored`` is ``records`` with ``anchor_time`` and the file-order
-    columns, which identify each ECG row (repeats included).
-    """
-    diseases = list(DISEASE_PREFIXES)
-    rows = anchored.select(
-        "_file", "_row", "subject_id", "study_id", "hosp_hadm_id", "anchor_time",
-        F.concat(
-            F.coalesce(parse_code_list(F.col("ed_diag_ed")), F.array().cast("array<string>")),
-            F.coalesce(parse_code_list(F.col("hosp_diag_hosp")), F.array().cast("array<string>")),
-            F.coalesce(parse_code_list(F.col("all_diag_all")), F.array().cast("array<string>")),
-        ).alias("_own"),
-    )
-    def has(disease):
-        return lambda c: disease_flags_for_version(c)[disease]
+    ``anchored`` is ``records`` with ``anchor_time``.  With ``ed_diagnoses`` (``stay_id,
+    icd_code, icd_version`` and perhaps ``subject_id``) and ``edstays``, emergency diagnoses of the linked stay and of stays
+    that ended in the window count too.
 
-    own = rows.select(
-        "_file", "_row", *[F.exists(F.col("_own"), has(d)).cast("int").alias(f"_own_{d}") for d in diseases]
-    )
-
-    # Per admission and subject, which diseases its diagnoses show.
-    dx = diagnoses.select("subject_id", "hadm_id", F.upper(strip(F.col("icd_code"))).alias("_c"), "icd_version")
-    flags = disease_flags_for_version(F.col("_c"), F.col("icd_version"))
-    per_adm = dx.groupBy("subject_id", "hadm_id").agg(*[F.max(flags[d].cast("int")).alias(d) for d in diseases])
-    per_adm = per_adm.filter(F.greatest(*[F.col(d) for d in diseases]) > 0)
-
-    # Evidence from the linked admission.
-    linked = rows.join(
-        per_adm.withColumnRenamed("hadm_id", "hosp_hadm_id"), ["subject_id", "hosp_hadm_id"], "inner"
-    ).select("_file", "_row", *[F.col(d).alias(f"_lnk_{d}") for d in diseases])
-
-    # Evidence from admissions that ended in the look-back window.
-    ends = first_per_key(admissions.filter(F.col("hadm_id").isNotNull()), "hadm_id", order_struct(),
-                         ["admittime", "dischtime"]).select(
-        "hadm_id", F.coalesce(F.col("dischtime"), F.col("admittime")).alias("_end")
-    )
-    # One row per (subject, day an admission ended) with, per disease, the
-    # earliest and latest flagged end that day: each anchor then meets at
-    # most one row per day of its window, however many stays a subject has.
+    ECGs and visits are put in one order of time per subject, and each disease's
+    latest visit so far is carried along, so every table is read once and a
+    subject with many visits costs in proportion.
+    """
     if years < 1:
         raise ValueError("the look-back must span at least one year")
-    ended = per_adm.join(ends, "hadm_id").filter(F.col("_end").isNotNull())
-    timed = ended.groupBy("subject_id", day_number(F.col("_end")).alias("_day")).agg(
-        *[F.min(F.when(F.col(d) == 1, F.col("_end"))).alias(f"_first_{d}") for d in diseases],
-        *[F.max(F.when(F.col(d) == 1, F.col("_end"))).alias(f"_last_{d}") for d in diseases],
-    ).withColumn("_bin", F.floor(F.col("_day") / 365))
-    anchors = rows.filter(F.col("anchor_time").isNotNull()).select("subject_id", "anchor_time").distinct()
-    anchors = anchors.withColumn("_lo", minus_years(F.col("anchor_time"), years)).withColumn(
-        "_bin", F.explode(bins_between(F.col("_lo"), F.col("anchor_time")))
-    ).withColumn("_dlo", day_number(F.col("_lo"))).withColumn("_dhi", day_number(F.col("anchor_time")))
-    pairs = anchors.join(timed, ["subject_id", "_bin"]).filter(F.col("_day").between(F.col("_dlo"), F.col("_dhi")))
-
-    def hit(d):
-        inside = (F.col("_day") > F.col("_dlo")) & (F.col("_day") < F.col("_dhi")) & F.col(f"_last_{d}").isNotNull()
-        low_edge = (F.col("_day") == F.col("_dlo")) & (F.col(f"_last_{d}") >= F.col("_lo"))
-        high_edge = (F.col("_day") == F.col("_dhi")) & (F.col(f"_first_{d}") <= F.col("anchor_time"))
-        return F.coalesce(inside | low_edge | high_edge, F.lit(False)).cast("int")
-
-    recent = pairs.groupBy("subject_id", "anchor_time").agg(*[F.max(hit(d)).alias(f"_win_{d}") for d in diseases])
-
-    out = (
-        rows.join(own, ["_file", "_row"], "left")
-        .join(linked.groupBy("_file", "_row").agg(*[F.max(f"_lnk_{d}").alias(f"_lnk_{d}") for d in diseases]),
-              ["_file", "_row"], "left")
-        .join(recent, ["subject_id", "anchor_time"], "left")
+    diseases = list(DISEASE_PREFIXES)
+    ends = first_per_key(admissions.filter(F.col("hadm_id").isNotNull()), "hadm_id", order_struct(), ["admittime", "dischtime"])
+    visits = _visit_evidence(diagnoses, "hadm_id", ends.select("hadm_id", F.coalesce("dischtime", "admittime").alias("_end")))
+    links = {"hadm_id": "hosp_hadm_id"}
+    if ed_diagnoses is not None:
+        links["stay_id"] = "ed_stay_id"
+        stays = first_per_key(edstays.filter(F.col("stay_id").isNotNull()), "stay_id", order_struct(), ["subject_id", "intime", "outtime"])
+        owner = stays.select("stay_id", F.col("subject_id").alias("_owner"))
+        told = F.col("subject_id") if "subject_id" in ed_diagnoses.columns else F.lit(None)
+        coded = ed_diagnoses.join(owner, "stay_id", "left").withColumn("subject_id", F.coalesce(told.cast("bigint"), "_owner"))
+        stay_ends = stays.select("stay_id", F.coalesce("outtime", "intime").alias("_end"))
+        visits = visits.unionByName(_visit_evidence(coded, "stay_id", stay_ends), allowMissingColumns=True)
+
+    codes = code_set(F.col("ed_diag_ed"), F.col("hosp_diag_hosp"), F.col("all_diag_all"))
+    ecgs = anchored.select(
+        F.struct("study_id", codes.alias("codes")).alias("_ecg"), "subject_id", F.col("anchor_time").alias("_end"),
+        *[F.col(link).alias(visit) for visit, link in links.items()],
     )
-    return out.select(
-        "subject_id", "study_id", "anchor_time",
-        *[
-            F.greatest(
-                F.coalesce(F.col(f"_own_{d}"), F.lit(0)),
-                F.coalesce(F.col(f"_lnk_{d}"), F.lit(0)),
-                F.coalesce(F.col(f"_win_{d}"), F.lit(0)),
-            ).cast("int").alias(f"hx_{d}")
-            for d in diseases
-        ],
+    so_far = Window.partitionBy("subject_id").orderBy("_end")
+    line = ecgs.unionByName(visits, allowMissingColumns=True).select(
+        "*", *[F.max(F.when(F.col(d) == 1, F.col("_end"))).over(so_far).alias(f"_last_{d}") for d in diseases]
     )
+    for visit in links:
+        same = Window.partitionBy("subject_id", visit)
+        line = line.select("*", *[F.when(F.col(visit).isNotNull(), F.max(d).over(same)).alias(f"_{visit}_{d}") for d in diseases])
+
+    def flag(d: str) -> Column:
+        own = F.exists(F.col("_ecg.codes"), lambda c: disease_flags_for_version(c)[d])
+        recent = F.col(f"_last_{d}") >= minus_years(F.col("_end"), years)
+        linked = [F.col(f"_{visit}_{d}") == 1 for visit in links]
+        return F.greatest(*[F.coalesce(hit, F.lit(False)) for hit in (own, recent, *linked)]).cast("int").alias(f"hx_{d}")
+
+    return line.filter(F.col("_ecg").isNotNull()).select("subject_id", "_ecg.study_id", F.col("_end").alias("anchor_time"), *map(flag, diseases))
 
 
 def disease_prevalence(flags: DataFrame, diseases=None) -> DataFrame:
