@@ -75,3 +75,34 @@ def test_ahs_admissions_match_direct_computation(spark, data_root):
         got = [(r["subject_id"], str(r["time"]), r["event_type"], r["code"])
                for r in extract.ahs_admissions(spark, tables).collect()]
         assert sorted(got) == sorted(want), folder
+
+
+def test_build_summary_counts_every_component(spark, data_root):
+    import os
+
+    from tidemark.jobs import cohorts, events, extract
+
+    folder = os.path.join(data_root, "odd")
+    jobs = {
+        "admissions": extract.ahs_admissions, "eds": extract.ahs_ed_visits, "diagnosis": extract.ahs_diagnoses, "procedures": extract.ahs_procedures,
+        "labs": extract.ahs_labs, "medicines": extract.ahs_medications, "ecgs": extract.ahs_ecgs, "ecg_measurements": extract.ahs_ecg_measurements,
+        "demographics": extract.ahs_demographics, "censor": cohorts.ahs_censor,
+    }
+    expected, everyone, total = {}, set(), 0
+    for name, job in jobs.items():
+        rows = [(r.subject_id, {"labs": r.code_system, "censor": r.code}.get(name)) for r in job(spark, folder).select("subject_id", "code_system", "code").collect()]
+        for kind in {"labs": ("all", "LOINC", "AHS_LAB"), "censor": ("all", "MEDS_DEATH", "MEDS_CENSOR")}.get(name, ("all",)):
+            some = [s for s, k in rows if kind in ("all", k)]
+            expected[name, kind] = (len(some), len(set(some) - {None}))
+        everyone, total = everyone | {s for s, _ in rows}, total + len(rows)
+    expected["all", "all"] = (total, len(everyone - {None}))
+    assert {(r.component, r.kind): (r.rows, r.subjects) for r in events.ahs_build_summary(spark, folder).collect()} == expected
+
+
+def test_summaries_of_nothing(spark):
+    from tidemark.functions.schema import EVENT_SCHEMA
+    from tidemark.plans import build
+
+    none = spark.createDataFrame([], EVENT_SCHEMA)
+    assert [tuple(r) for r in build.event_summary(none).collect()] == [("all", 0, 0)]
+    assert sorted(tuple(r) for r in build.build_summary({"labs": none}).collect()) == [("all", "all", 0, 0), ("labs", "AHS_LAB", 0, 0), ("labs", "LOINC", 0, 0), ("labs", "all", 0, 0)]

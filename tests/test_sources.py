@@ -40,3 +40,20 @@ def test_column_names_match_in_any_case(spark, tmp_path):
     path.write_text("EPISODE_ORDER,patid,Start_Date,TYPE\n8000000001_1,8000000001.0,2015-01-01 00:00:00,INP\n", encoding="utf-8")
     row = read_table(spark, str(path), "episodes").first()
     assert (row["episode_order"], row["PATID"], row["type"]) == ("8000000001_1", 8000000001, "INP")
+
+
+def test_plain_csv_is_split_and_keeps_its_order(spark, tmp_path):
+    from tidemark.operators.ordering import file_position
+    from tidemark.sources.tables import PlainCsv, load
+
+    lines = [f'{i},"Test {i}, number {i}"' for i in range(20_000)]
+    (tmp_path / "labels.csv").write_text("\n".join(["itemid,label", *lines]))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        table = load(spark, {"lab_dictionary": PlainCsv(str(tmp_path / "labels.csv"))}, "lab_dictionary", with_order=True)
+        assert table.rdd.getNumPartitions() > 5
+        rows = file_position(table).select("_pos", "itemid", "label").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert sorted(map(tuple, rows)) == [(i + 1, i, f"Test {i}, number {i}") for i in range(20_000)]

@@ -147,6 +147,14 @@ def event_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build.event_summary(mimic_events(spark, tables_dir))
 
 
+def ahs_build_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What a build of every AHS table produced: rows and subjects per component, standard
+    and local lab codes, deaths and censored subjects."""
+    parts = build.build_events(spark, tables_dir, "ahs", [*build.AHS_COMPONENTS, *build.AHS_MORE])
+    parts["ecg_measurements"] = parts.pop("measurements")
+    return build.build_summary(parts)
+
+
 def compare_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.compare_sources(mimic_events(spark, tables_dir), ahs_events(spark, tables_dir))
 

@@ -33,14 +33,15 @@ def top_values(events: DataFrame, value, top_n: int = 30) -> DataFrame:
     """Most frequent values (nulls as ``<NA>``) with rank, count and the
     number of rows scanned on every row."""
     labelled = events.select(F.coalesce(value.cast("string"), F.lit(NULL_LABEL)).alias("value"))
-    counts = labelled.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    scanned = counts.agg(F.sum("n")).first()[0] or 0
-    top = counts.orderBy(F.desc("n"), F.asc("value")).limit(top_n)
-    w = Window.orderBy(F.desc("n"), F.asc("value"))
-    return top.select(
-        F.row_number().over(w).cast("int").alias("rank"), "value", F.col("n").cast("bigint"),
-        F.lit(scanned).cast("bigint").alias("rows_scanned"),
+    # The total comes as a further group of the same aggregation, and sorts first.
+    counts = labelled.rollup("value").agg(F.grouping("value").alias("_total"), F.count(F.lit(1)).alias("n"))
+    order = [F.desc("_total"), F.desc("n"), F.asc("value")]
+    few = counts.orderBy(*order).limit(top_n + 1)
+    numbered = few.select(
+        (F.row_number().over(Window.orderBy(*order)) - 1).cast("int").alias("rank"), "value", F.col("n").cast("bigint"),
+        F.first("n").over(Window.orderBy(*order)).cast("bigint").alias("rows_scanned"),
     )
+    return numbered.filter("rank > 0")
 
 
 def code_prefix(levels: int = 2):

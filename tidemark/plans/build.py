@@ -196,12 +196,44 @@ def write_flat(events: DataFrame, path: str, max_rows_per_file: int = 100_000) -
 
 
 def event_summary(events: DataFrame) -> DataFrame:
-    """Rows and distinct subjects per component, plus an ``all`` row."""
-    comp = component_of(F.col("event_type"))
-    per = events.groupBy(comp.alias("component")).agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("subject_id").alias("subjects")
-    ).filter(F.col("component").isNotNull())
-    total = events.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("subject_id").alias("subjects")).select(
-        F.lit("all").alias("component"), "rows", "subjects"
+    """Rows and distinct subjects per component, plus an ``all`` row, in one
+    pass over the events."""
+    per_subject = events.groupBy(component_of(F.col("event_type")).alias("component"), "subject_id").agg(F.count(F.lit(1)).alias("n"))
+    counted = per_subject.rollup("component").agg(
+        F.grouping("component").alias("_all"), F.sum("n").alias("rows"), F.count_distinct("subject_id").alias("subjects")
+    )
+    nothing = events.sparkSession.createDataFrame([("all", 0, 0)], "component string, rows bigint, subjects bigint")
+    found = counted.filter("_all = 1 or component is not null").select(
+        F.when(F.col("_all") == 1, "all").otherwise(F.col("component")).alias("component"), "rows", "subjects"
+    )
+    # A table without events has its row as well.
+    return found.unionByName(nothing).groupBy("component").agg(F.max("rows").alias("rows"), F.max("subjects").alias("subjects"))
+
+
+# Kinds that a build summary tells apart: the column of a component and its values.
+SUMMARY_KINDS = {"labs": ("code_system", ("LOINC", "AHS_LAB")), "censor": ("code", ("MEDS_DEATH", "MEDS_CENSOR"))}
+
+
+def build_summary(parts: dict[str, DataFrame], kinds: dict[str, tuple[str, tuple[str, ...]]] = SUMMARY_KINDS) -> DataFrame:
+    """``component, kind, rows, subjects`` of a build, each component read once.
+
+    Every component has a row of kind ``all``, and one per kind that ``kinds`` lists for
+    it; component ``all`` covers the whole build.  Rows are there even when nothing was
+    counted.
+    """
+    tagged = None
+    for name, events in parts.items():
+        column, _ = kinds.get(name, ("code", ()))
+        part = events.select(F.lit(name).alias("component"), (F.col(column) if name in kinds else F.lit("")).alias("kind"), "subject_id")
+        tagged = part if tagged is None else tagged.unionByName(part)
+    per_subject = tagged.groupBy("component", "kind", "subject_id").agg(F.count(F.lit(1)).alias("n"))
+    whole = lambda c: F.when(F.grouping(c) == 1, "all").otherwise(F.col(c))
+    counted = per_subject.rollup("component", "kind").agg(
+        whole("component").alias("_component"), whole("kind").alias("_kind"), F.sum("n").alias("_rows"), F.count_distinct("subject_id").alias("_subjects")
+    ).select("_component", "_kind", "_rows", "_subjects")
+    listed = [("all", "all"), *((name, kind) for name in parts for kind in ("all", *kinds.get(name, ("", ()))[1]))]
+    grid = tagged.sparkSession.createDataFrame(listed, "component string, kind string")
+    same = (F.col("component") == F.col("_component")) & (F.col("kind") == F.col("_kind"))
+    return grid.join(counted, same, "left").select(
+        "component", "kind", F.coalesce("_rows", F.lit(0)).cast("bigint").alias("rows"), F.coalesce("_subjects", F.lit(0)).cast("bigint").alias("subjects")
     )
-    return per.unionByName(total)

@@ -12,6 +12,9 @@ a deterministic order that does not change with partitioning.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -273,12 +276,31 @@ def conform(df: DataFrame, name: str, columns=None) -> DataFrame:
     return df.select(*out)
 
 
-def read_raw(spark: SparkSession, path: str, with_order: bool = False) -> DataFrame:
+@dataclass(frozen=True)
+class PlainCsv:
+    """A CSV table without line breaks in its fields.
+
+    Its uncompressed files are read by many tasks each, where a path alone has every
+    file read by one.
+    """
+
+    path: str
+
+
+def read_raw(spark: SparkSession, path: str | PlainCsv, with_order: bool = False) -> DataFrame:
     """Read a Parquet or CSV table as it is, optionally with its file order.
 
-    CSV fields may be quoted and hold line breaks; an empty field is null and a
-    quoted empty one is an empty text.
+    CSV fields may be quoted and hold line breaks (but see :class:`PlainCsv`); an
+    empty field is null and a quoted empty one is an empty text.
     """
+    if isinstance(path, PlainCsv):
+        df = spark.read.csv(path.path, header=True, escape='"', emptyValue="", nullValue="\0")
+        if with_order:
+            # Rows come in order within a split, and splits are ordered by where they begin.
+            split = F.col("_metadata.file_block_start").cast("decimal(18,0)") * F.lit(Decimal(2**64))
+            place = split.cast("decimal(38,0)") + F.monotonically_increasing_id().cast("decimal(20,0)")
+            df = df.select("*", F.col("_metadata.file_path").alias("_file"), place.cast("decimal(38,0)").alias("_row"))
+        return df
     lower = path.lower()
     if lower.endswith((".csv", ".csv.gz", ".txt")):
         df = spark.read.csv(path, header=True, escape='"', multiLine=True, emptyValue="", nullValue="\0")
@@ -318,7 +340,7 @@ def read_table(spark: SparkSession, path: str, name: str, with_order: bool = Fal
     return conform(read_raw(spark, path, with_order), name)
 
 
-def table_path(tables_dir: str | dict[str, str], name: str) -> str:
+def table_path(tables_dir: str | dict[str, str | PlainCsv], name: str) -> str | PlainCsv:
     """Location of table ``name``: its own path if ``tables_dir`` maps names to
     paths, else ``name.parquet`` in that folder."""
     if isinstance(tables_dir, dict):
