@@ -61,3 +61,39 @@ def test_described_store_holds_every_event_once(spark, tables):
     assert bare(stored).exceptAll(bare(plain)).isEmpty() and bare(plain).exceptAll(bare(stored)).isEmpty()
     coded = stored.filter("event_type in ('diagnosis', 'procedures')").agg(F.count("value_text") / F.count(F.lit(1))).first()[0]
     assert coded > 0.5
+
+
+def test_history_features_by_brute_force(spark, data_root):
+    import os
+    from collections import defaultdict
+
+    from tidemark.jobs import cohorts, extract
+    from tidemark.sources.tables import load
+
+    folder = os.path.join(data_root, "odd")
+    ecgs = [tuple(r) for r in cohorts.ecg_study_table(spark, folder).select("PATID", "ecg_id", "ecg_time", "set_name").collect()]
+    events = {(int(r.subject_id), r.code, r.time) for job in (extract.ahs_labs, extract.ahs_medications) for r in job(spark, folder).collect()}
+    for row in load(spark, folder, "ed_visits").collect():
+        events |= {(row.PATID, f"DIAGNOSIS//ICD10CA//{row[f'DXCODE{i}'].strip()}", row.VISIT_DATE_DT) for i in range(1, 11) if (row[f"DXCODE{i}"] or "").strip()}
+    for row in load(spark, folder, "dad").filter("ADMITDATE_DT is not null").collect():
+        events |= {(row.PATID, f"DIAGNOSIS//ICD10CA//{row[f'DXCODE{i}'].strip()}", row.DISDATE_DT) for i in range(1, 26) if (row[f"DXCODE{i}"] or "").strip()}
+    of_subject = defaultdict(list)
+    for subject, code, time in events:
+        if subject is not None and time is not None:
+            of_subject[subject].append((code, time))
+    found, holders = {}, defaultdict(set)
+    for subject, ecg, at, name in ecgs:
+        times = defaultdict(list)
+        for code, time in of_subject[subject]:
+            if at - dt.timedelta(days=365) <= time < at:
+                times[code].append(time)
+        for code, some in times.items():
+            found[subject, ecg, at, name, code] = (len({t.date() for t in some}), (at - max(some)) / dt.timedelta(days=1))
+            if name == "Development set":
+                holders[code].add(subject)
+    subjects = {e[0] for e in ecgs if e[3] == "Development set"}
+    expected = {key: value for key, value in found.items() if 100 * len(holders[key[4]]) >= len(subjects)}
+    assert 0 < len(expected) < len(found)
+    got = {tuple(r)[:5]: tuple(r)[5:] for r in cohorts.ecg_history_features(spark, folder).collect()}
+    assert got.keys() == expected.keys()
+    assert all(n == expected[k][0] and abs(d - expected[k][1]) < 1e-9 for k, (n, d) in got.items())

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.exprs import unwrap_id
 from tidemark.jobs.events import ahs_events, mimic_events
-from tidemark.operators import audit, cohorts, readmissions, study, temporal
+from tidemark.operators import audit, cohorts, history_features, readmissions, study, temporal
+from tidemark.operators.ahs import ahs_diagnoses
 from tidemark.operators.ordering import first_per_key
 from tidemark.plans import build
 from tidemark.sources import fs
@@ -288,3 +289,24 @@ def ecg_study_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def study_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Who the mortality study describes: size, age, sex, history and deaths per record set."""
     return study.study_characteristics(ecg_study_table(spark, tables_dir))
+
+
+def ecg_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each study ECG's subject had in the year before, per code of a vocabulary
+    that only the development set decides on.
+
+    Diagnoses of a hospital stay count from the discharge on, when they become
+    known.  Writes the vocabulary, and the features with one folder per set.
+    """
+    ecgs = ecg_study_table(spark, tables_dir).select("PATID", "ecg_id", "ecg_time", "set_name")
+    known = load(spark, tables_dir, "dad").filter(F.col("ADMITDATE_DT").isNotNull()).withColumn("ADMITDATE_DT", F.col("DISDATE_DT"))
+    events = ahs_diagnoses(known, load(spark, tables_dir, "ed_visits"))
+    for component in ("labs", "medicines"):
+        events = events.unionByName(build.AHS_MORE[component](spark, tables_dir))
+    history = _persist(spark, ecgs.join(history_features.code_history(ecgs, events), ["PATID", "ecg_time"]), "ecg-history")
+    development = F.col("set_name") == study.SETS[0]
+    vocabulary = _persist(spark, history_features.learned_vocabulary(history.filter(development), ecgs.filter(development)), "ecg-vocabulary")
+    out = fs.fresh_dir(spark, "ecg-features")
+    features = history.join(vocabulary.select("code"), "code", "left_semi")
+    features.write.partitionBy("set_name").parquet(out)
+    return spark.read.schema(features.schema).parquet(out).select("PATID", "ecg_id", "ecg_time", "set_name", "code", "n_days", "days_since_last")
