@@ -11,6 +11,7 @@ evidence, which also serves hosts with a single page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -25,14 +26,26 @@ from tidemark.llm.text import drop_clashes, written
 #: Elements whose content readers never see as text.
 SILENT = frozenset("head title script style noscript template iframe object svg math canvas audio video map".split())
 #: Elements that are page furniture by their own meaning.
-ASIDE = frozenset("nav footer aside form button select textarea label fieldset dialog menu".split())
-#: Words of a class, id or role that name page furniture.
+ASIDE = frozenset("nav footer aside button select textarea label fieldset dialog menu".split())
+#: Names of page furniture in a class, id or role.
 FURNITURE = frozenset(
     "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus footer header masthead menu modal nav navbar navigation newsletter notice notification pagination popup promo"
     " promoted related replies reply share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget".split()
 )
+#: Words that may follow such a name without changing what it names, as in comment-list.
+FILLERS = frozenset(
+    "area articles bar block body box button buttons cell col column container content form group inner item items link links list panel"
+    " posts row section slot unit wrap wrapper".split()
+)
+#: Words that place furniture on the page; a wrapper of the whole page may be named for it, too.
+SIDES = frozenset("left right top bottom primary secondary first second".split())
+#: A header that is named for one of these belongs to the text.
+TEXTS = frozenset("article content entry post section story".split())
 CONTENT = frozenset(("article", "main"))
+#: The style tree ends at this depth.  Deeper elements count as part of their ancestor
+#: there, which keeps the work on a page in proportion to its length.
+DEPTH = 100
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark q rp rt ruby s samp small span strike strong"
@@ -47,16 +60,29 @@ NAMING = frozenset(("class", "id", "role", "hidden", "aria-hidden"))
 BLOCK_TEXT = frozenset("h1 h2 h3 h4 h5 h6 pre".split())
 
 
-def names_furniture(attrs: dict[str, str | None]) -> bool:
-    """Whether a class, id or role calls the element page furniture."""
+def names_furniture(attrs: dict[str, str | None]) -> str | None:
+    """Whether a class, id or role calls the element page furniture.
+
+    A whole name has to, such as ``site-header`` or ``comment-list``, not a word in
+    it: ``share-price`` and ``related-work`` don't.  The answer is ``wrapper`` if the name only says
+    on which side the furniture is, since that may describe the page around it.
+    """
     if NAMING.isdisjoint(attrs):
-        return False
+        return None
+    found = {"furniture"} if "hidden" in attrs or attrs.get("aria-hidden") == "true" else set()
     for value in (attrs.get("class"), attrs.get("id"), attrs.get("role")):
         for name in (value or "").split():
             words = _NAME.findall(re.sub(r"(?<=[a-z])(?=[A-Z])", "-", name).lower())
-            if words and words[0] not in ("has", "with", "no", "without") and not FURNITURE.isdisjoint(words):
-                return True
-    return "hidden" in attrs or attrs.get("aria-hidden") == "true"
+            if not words or words[0] in ("has", "with", "no", "without"):
+                continue
+            while len(words) > 1 and words[-1] in FILLERS:
+                words.pop()
+            sided = words[-1] in SIDES
+            while len(words) > 1 and (words[-1] in SIDES or words[-1] in FILLERS):
+                words.pop()
+            if words[-1] in FURNITURE and not (words[-1] == "header" and not TEXTS.isdisjoint(words)):
+                found.add("wrapper" if sided else "furniture")
+    return min(found, default=None)  # "furniture" sorts first and is the stronger
 
 
 def branches(path: str) -> list[str]:
@@ -69,6 +95,8 @@ class PageBlocks(HTMLParser):
 
     The place is ``article`` inside an article or main element, ``furniture`` in
     elements that say so, and ``open`` where only the site's other pages can tell.
+    A ``wrapper`` (a form, or a part named for its side) is furniture but for the
+    articles in it.
     """
 
     def __init__(self, html: str):
@@ -78,6 +106,7 @@ class PageBlocks(HTMLParser):
         self._text: list[str] = []
         # An open element: tag, path, place (None: silent), inside an article, tags of its children.
         self._open: list[tuple[str, str, str | None, bool, list[str]]] = [("", "", "open", False, [])]
+        self._count: Counter[str] = Counter()
         self.feed(html)
         self.close()
         self._flush()
@@ -88,6 +117,11 @@ class PageBlocks(HTMLParser):
         """Line numbers aren't needed; counting them costs time."""
         return j
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Whatever begins with ``<![`` is a comment up to the next ``>``, as in browsers."""
+        end = self.rawdata.find(">", i)
+        return len(self.rawdata) if end < 0 else end + 1
+
     def _flush(self) -> None:
         if not self._text:
             return
@@ -97,7 +131,8 @@ class PageBlocks(HTMLParser):
             self.blocks.append((self._open[-1][1], text, self._open[-1][2]))
 
     def _pop(self) -> None:
-        _, path, place, _, children = self._open.pop()
+        tag, path, place, _, children = self._open.pop()
+        self._count[tag] -= 1
         if children and place:
             self.layouts.append((path, " ".join(children)))
 
@@ -106,7 +141,7 @@ class PageBlocks(HTMLParser):
             self._text.append(" ")
         named = dict(attrs)
         _, path, place, inside, children = self._open[-1]
-        if tag in INLINE and (place in (None, "furniture") or not names_furniture(named)):
+        if tag in INLINE and (place in (None, "furniture") or names_furniture(named) != "furniture"):
             return
         if tag in VOID and tag != "hr":
             return
@@ -115,7 +150,8 @@ class PageBlocks(HTMLParser):
             return
         if tag in CLOSES or tag in CONTAINERS or tag in BLOCK_TEXT:
             group = CLOSES.get(tag, {"p"})
-            for i in range(len(self._open) - 1, 0, -1):
+            near = len(self._open) - DEPTH if any(map(self._count.__getitem__, group)) else len(self._open)
+            for i in range(len(self._open) - 1, max(near, 1) - 1, -1):
                 if self._open[i][0] in group:
                     while len(self._open) > i:
                         self._pop()
@@ -124,15 +160,22 @@ class PageBlocks(HTMLParser):
                     break
             _, path, place, inside, children = self._open[-1]
         children.append(tag)
-        furniture = tag in ASIDE or tag == "header" and not inside
+        kind = "furniture" if tag in ASIDE or tag == "header" and not inside else "wrapper" if tag == "form" else None
         if tag not in ("html", "body", *CONTENT) or tag == "article" and inside:
-            furniture = furniture or names_furniture(named) and not (tag == "header" and inside)
-        label = tag + "".join("." + c for c in sorted((named.get("class") or "").replace("/", "_").split()))
-        if place:
-            place = None if tag in SILENT else "furniture" if furniture or place == "furniture" else "article" if tag in CONTENT else place
-        self._open.append((tag, f"{path}/{label}", place, inside or tag in CONTENT, []))
+            named_kind = None if tag == "header" and inside else names_furniture(named)
+            kind = min(filter(None, (kind, named_kind)), default=None)
+        if place and place != "furniture":
+            place = None if tag in SILENT else kind or ("article" if tag in CONTENT else place)
+        elif tag in SILENT:
+            place = None
+        if len(self._open) <= DEPTH:
+            path += "/" + tag + "".join("." + c for c in sorted((named.get("class") or "").replace("/", "_").split()))
+        self._open.append((tag, path, place, inside or tag in CONTENT, []))
+        self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
+        if not self._count[tag]:
+            return
         for i in range(len(self._open) - 1, 0, -1):
             if self._open[i][0] == tag:
                 self._flush()
