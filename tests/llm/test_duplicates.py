@@ -87,6 +87,27 @@ def test_repeated_passages_survive_once(spark, odd_documents, no_documents):
     assert sentence_spans.remove_repeated_spans(no_documents).count() == 0
 
 
+def test_repeated_runs_by_brute_force(spark):
+    """Made-up texts of a few sentences in all orders, against hashing every run there is."""
+    rng = random.Random(11)
+    stock = ["Thanks.", "Sign up now.", "One two three four five six seven eight.", "A long sentence that has fifteen words in it, so that it could stand alone, really.", "Red blue green.", "\n", "Ten words are what this sentence has, no more here."]
+    texts = [" ".join(rng.choices(stock, k=rng.randint(0, 7))) for _ in range(60)] + [None, stock[3], stock[3]]
+    gone, seen = [set() for _ in texts], set()
+    for i, text in enumerate(texts):
+        parts = [" ".join(s.split()) for s in sentence_spans.sentences(text or "")]
+        spoken = [k for k, part in enumerate(parts) if part]
+        for a in range(len(spoken)):
+            for b in range(a + 2, len(spoken) + 1):
+                run = tuple(parts[k] for k in spoken[a:b])
+                if len(" ".join(run).split()) >= 12:
+                    gone[i] |= set(range(spoken[a], spoken[b - 1] + 1)) if run in seen else set()
+                    seen.add(run)
+    expected = {i: text and "".join(s for k, s in enumerate(sentence_spans.sentences(text)) if k not in gone[i]) for i, text in enumerate(texts)}
+    got = sentence_spans.remove_repeated_spans(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.text for r in got.collect()} == expected
+    assert expected[61] == expected[62] == stock[3] and any(gone)
+
+
 def test_sentences_join_to_their_text():
     rng = random.Random(8)
     for _ in range(500):

@@ -68,15 +68,16 @@ class Mix:
     """What a mix takes of each document, and where it goes.
 
     ``weights`` are dealt to the sources in code point order; no document is
-    taken more than ``most`` times.  ``blocks`` is about the number of blocks of
-    the whole corpus, and so bounds every table that the quotas need.  The same
+    taken more than ``most`` times.  The corpus is cut into about
+    ``blocks`` blocks, or more if they would hold over ``block_words`` words; the tables
+    that the quotas need have a row per block and pass.  The same
     rows, parameters and ``seed`` give the same mix.  Null texts have no words;
     null sources form one source; rows that repeat a doc_id are taken alike.
     """
 
     def __init__(
         self, docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most: int = 3, shards: int = 16, blocks: int = 4096,
-        seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source",
+        block_words: int = 8_000_000, seed: int = 17, doc_id: str = "doc_id", text: str = "text", source: str = "source",
     ):
         self._docs, self._id, self._source, self._seed, self._shards = docs, doc_id, source, seed, shards
         words = F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
@@ -89,8 +90,9 @@ class Mix:
         targets = source_targets(totals, weights, float(most))
         everything = F.sum("source_size").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
         passes = F.coalesce(F.floor(F.col("target") / F.col("source_size")), F.lit(0)).cast("int")
+        number = F.greatest(F.lit(blocks), F.ceil(everything / block_words))
         plain = written(
-            targets.withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(blocks * F.col("source_size") / everything)).cast("long"))
+            targets.withColumn("n_blocks", F.greatest(F.lit(1), F.ceil(number * F.col("source_size") / everything)).cast("long"))
             .withColumn("passes", passes).withColumn("rest", F.col("target") - F.col("passes") * F.col("source_size")), "targets",
         )
         self.sources = written(self._with_cut(plain), "sources")

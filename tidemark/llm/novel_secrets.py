@@ -26,6 +26,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _SENSITIVE = re.compile(r"(?ai)passw|passphrase|secret|token|credential|private.?key|api.?key|access.?key|bearer|authorization|client.?id")
 _CANDIDATE = re.compile(r"(?a)(?<![\w+/=-])[A-Za-z0-9+/_=-]{16,}")
+#: A part of a file's path, such as com, Provider2 or site-packages.
+_PATH_PART = re.compile(r"(?:[A-Z]?[a-z]{2,}|[A-Z]{2,}|[A-Za-z])?(?:[A-Z][a-z]{2,})*[0-9]{0,2}")
 
 #: Identifiers and code that secrets stand among; what resembles them isn't novel.
 IDENTIFIERS = """
@@ -84,6 +86,8 @@ class NoveltyScanner:
                 if start < last or any(s < end and start < e for s, _, e in known):
                     continue
                 last = end
+                if "/" in token and all(map(_PATH_PART.fullmatch, re.split("[/_=-]", token))):
+                    continue  # a path is several names, not one token
                 before, after, measured, least = text[max(0, start - self.reach) : start], text[end : end + self.reach], token, self.novelty
                 if not re.search("[0-9]", token):  # perhaps a long word, or a constant's name in capitals
                     before, measured, least = PROSE + before, token.lower() if token.isupper() else token, self.letters_novelty
