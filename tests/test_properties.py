@@ -32,12 +32,9 @@ def integer_text(text):
     s = text.strip(" \t\n\r\x0b\x0c")
     if s in ("", "nan", "NaN", "None", "<NA>"):
         return None
-    if re.fullmatch(r"[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?", s):
-        from decimal import Decimal
-
-        d = Decimal(s)
-        if d == d.to_integral_value() and abs(d) < 10**27:
-            return str(int(d))
+    # Numbers with an exponent or without a digit before the point stay as they are.
+    if whole := re.fullmatch(r"([-+]?\d+)(\.0*)?", s):
+        return str(int(whole[1]))
     return s
 
 
