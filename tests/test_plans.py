@@ -36,3 +36,27 @@ def test_scans_are_pruned_and_filtered(spark, tables):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "comments" not in scan and "storetime" not in scan
     assert "IsNotNull(itemid)" in plan
+
+
+PERSISTED = [
+    "ecg_encounter_linkage", "mimic_ecg_lookback_flag", "ahs_ecg_lookback_flag", "episode_dx_history", "episode_proc_history",
+    "mimic_death_table", "ahs_death_table", "ecg_study_table", "ecg_history_features",
+]
+
+
+@pytest.mark.parametrize("name", PERSISTED)
+def test_plans_of_written_tables(spark, tables, name, monkeypatch):
+    """What such a job returns only reads its files, so the plan is taken from before the write."""
+    from tidemark.jobs import cohorts
+
+    written = []
+
+    def persist(session, df, label):
+        written.append(physical(df))
+        return df
+
+    monkeypatch.setattr(cohorts, "_persist", persist)
+    monkeypatch.setattr(cohorts.temporal, "linkage_coverage", lambda *tables: spark.range(0))
+    getattr(cohorts, name)(spark, tables)
+    assert written and all("Scan parquet" in plan for plan in written)
+    assert not [op for op in (*FORBIDDEN, "ArrowEvalPython") if any(op in plan for plan in written)]
