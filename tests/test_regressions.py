@@ -80,6 +80,16 @@ def test_streamed_labs_join_those_stored(spark):
     assert store.read_store_data(spark, root).count() == 12
 
 
+def test_many_lab_files_are_streamed_together(spark):
+    tables = folder()
+    rows = [(i, 100 + i % 3, None, 50000, T0 + dt.timedelta(hours=i), "1.5", None, "mg") for i in range(12)]
+    spark.createDataFrame(rows, LABS).repartition(6).write.parquet(f"{tables}/labevents.parquet")
+    labs = events.lab_stream_ingest(spark, tables)
+    assert labs.count() == 12
+    root = labs.inputFiles()[0].split("/data/")[0]
+    assert len(os.listdir(f"{root.removeprefix('file://')}/_checkpoints/labs-stream/commits")) <= 2  # a batch and its checksum
+
+
 def test_validation_sees_ties_in_wrong_order(spark, monkeypatch):
     root = folder()
     rows = [("1", T0, "lab", "C", str(i)) for i in range(9)]

@@ -19,6 +19,9 @@ from tidemark.sources import fs
 from tidemark.sources.tables import load
 
 BUCKETS = 256
+# Lab files that one streamed batch takes at most: batches run one after the other, so
+# each must hold enough files to keep every core busy.
+FILES_PER_BATCH = 1000
 
 # CSV that reads back exactly: microseconds, outer spaces, line breaks, and empty
 # text (quoted) told from null (an unquoted mark).
@@ -199,5 +202,5 @@ def lab_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = fs.fresh_dir(spark, "lab-stream-store")
     # A one-file glob: the streaming file source watches a pattern, not a file.
-    ingest_labs(spark, f"{tables_dir.rstrip('/')}/labevents.parque[t]", root, BUCKETS)
+    ingest_labs(spark, f"{tables_dir.rstrip('/')}/labevents.parque[t]", root, BUCKETS, FILES_PER_BATCH)
     return store.read_store_data(spark, root)
