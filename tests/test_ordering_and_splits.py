@@ -124,3 +124,16 @@ def test_examples_per_prefix_with_copies_and_short_groups(spark):
     ev = spark.createDataFrame(rows, "subject_id string, time timestamp_ntz, event_type string, code string")
     got = sorted((r["prefix"], r["rank"], r["subject_id"], r["code"]) for r in examples_per_prefix(ev).collect())
     assert got == [("LAB", 1, "1", "LAB//2"), ("LAB", 2, "1", "LAB//2"), ("LAB", 3, "1", "LAB//0"), ("SOLO", 1, "5", "SOLO")]
+
+
+def test_rows_are_computed_once_before_they_are_numbered(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(value):
+        seen.add(1)
+        return -value
+
+    got = with_position(spark.range(500).select(counted("id").alias("k")), [F.col("k").asc()]).orderBy("position").collect()
+    assert [(r.k, r.position) for r in got] == [(i - 499, i + 1) for i in range(500)]
+    assert seen.value == 500
