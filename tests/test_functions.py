@@ -53,6 +53,12 @@ def test_normalize_ndc(spark):
     assert got == ["51079010000", "74", "0", "123", None, None, None, None, "ABC-1"]
 
 
+def test_ids_of_digits_only_take_the_cheap_way(spark):
+    values = ["0071", "123456789012345678", "12\n", "12\u2028", "9999999999999999999", "12.0", "1e3", "12.5", "", None]
+    assert apply(spark, values, exprs.plain_integer) == [71, 123456789012345678] + [None] * 8
+    assert apply(spark, values, exprs.integer_id) == [71, 123456789012345678, 12, None, None, 12, 1000, None, None, None]
+
+
 def test_ndc11(spark):
     got = apply(spark, ["74098601", "0", "5.107901e+10", "123456789012345", "ABC"], exprs.ndc11)
     assert got == ["00074-0986-01", "00000-0000-00", "51079-0100-00", "12345-6789-01", "00000-0000-00"]

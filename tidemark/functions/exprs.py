@@ -17,6 +17,9 @@ NULL_TOKENS = ("", "nan", "NaN", "None", "<NA>")
 # ``nan`` and ``Infinity`` are not numbers).
 NUMBER_PATTERN = r"^[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)?$"
 
+# Ids and codes as most tables deliver them: digits only, short enough for a bigint.
+PLAIN_DIGITS = r"^\d{1,18}\z"
+
 # White space removed from both ends of text (tabs and newlines too).
 WHITESPACE = " \t\n\r\x0b\x0c"
 
@@ -43,6 +46,11 @@ def nan_to_null(col: Column) -> Column:
     return F.when(~F.isnan(col), col)
 
 
+def plain_integer(text: Column) -> Column:
+    """Bigint from text of digits only, else null: much cheaper than reading any number."""
+    return F.when(text.rlike(PLAIN_DIGITS), text.cast("bigint"))
+
+
 def parse_number(col: Column) -> Column:
     """Double from text that is a plain number, else null."""
     s = strip(col.cast("string"))
@@ -82,7 +90,8 @@ def integer_id(col: Column, dtype: T.DataType | None = None) -> Column:
         d = F.when(~F.isnan(col), col)
         return F.when(d == F.floor(d), d.cast("decimal(38,0)").cast("bigint"))
     dec = clean_text(col).try_cast("decimal(38,10)")
-    return F.when(dec == F.floor(dec), dec.cast("decimal(38,0)").try_cast("bigint"))
+    whole = F.when(dec == F.floor(dec), dec.cast("decimal(38,0)").try_cast("bigint"))
+    return F.coalesce(plain_integer(col.cast("string")), whole)
 
 
 def number_text(col: Column) -> Column:
@@ -132,7 +141,8 @@ def normalize_ndc(col: Column) -> Column:
     s = clean_text(col)
     dec = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("decimal(38,10)"))
     toward_zero = F.when(dec < 0, F.ceil(dec)).otherwise(F.floor(dec))
-    return F.coalesce(_whole_digits(s), toward_zero.cast("decimal(38,0)").cast("string"), s)
+    plain = plain_integer(col.cast("string")).cast("string")
+    return F.coalesce(plain, _whole_digits(s), toward_zero.cast("decimal(38,0)").cast("string"), s)
 
 
 def ndc11(col: Column) -> Column:
