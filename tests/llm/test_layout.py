@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from tidemark.llm import jobs, kd_shards, mixing, packing, site_tree
+from tidemark.llm.text import CLEAN_UP, written
 
 
 def test_fullest_multiset_by_brute_force():
@@ -202,3 +203,13 @@ def test_pipeline_takes_odd_and_empty_documents(spark, odd_documents, no_documen
             docs = stage(spark, docs, "")
             assert docs.columns == columns
             docs.count()
+
+
+def test_written_steps_leave_no_shuffle_files(spark):
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    shuffled = lambda: {name for name in blocks.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+    before = shuffled()
+    assert written(spark.range(100_000).groupBy((F.col("id") % 30_000).alias("k")).count(), "counts").count() == 30_000
+    # Counting the rows afterwards shuffles a few bytes itself.
+    assert all(os.path.getsize(name) < 1000 for name in shuffled() - before if name.endswith(".data"))
+    assert spark.conf.get(CLEAN_UP) == "false"
