@@ -41,6 +41,8 @@ COMMON_SHARE = 1 << 23
 OFTEN = 16
 #: Bits of the filter that spares most pairs that occur once the way to their count.
 FILTER_BITS = 27
+#: First bits of a hash by which common ones are found.
+START_BITS = 22
 #: Words that are looked at together.
 BLOCK = 1 << 20
 #: Stands before and after each text; no word can be equal to it.
@@ -153,7 +155,7 @@ def text_statistics(text: str) -> tuple[int, int, int, int, int, bool]:
     return len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated, failed
 
 
-PAIRS = "part int, size int, pairs binary"
+PAIRS = "part int, n_words int, words binary, n_pairs int, pairs binary"
 COUNTS = "part int, have array<long>, words array<long>, n array<long>, contexts array<long>, pairs array<long>, times array<long>, repeated binary"
 
 
@@ -166,7 +168,11 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = (keys & ~REST) | (words[at] & REST)
             order = np.argsort(keys)
             keys, before, n = keys[order], before[at[order]], n[order]
-            rows = [(part, s.stop - s.start, packed(np.diff(keys[s] & REST, prepend=0), before[s], n[s])) for part, s in _slices(keys >> REST_BITS)]
+            rows = []
+            for part, s in _slices(keys >> REST_BITS):
+                words, at = np.unique(keys[s] & REST, return_index=True)
+                contexts = np.diff(at, append=s.stop - s.start)
+                rows.append((part, len(words), packed(np.diff(words, prepend=0), contexts), s.stop - s.start, packed(before[s], n[s])))
             yield _batch(rows, PAIRS)
 
 
@@ -179,9 +185,9 @@ def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
 def _add_counts(key: tuple, found: pa.Table, slots: int) -> pa.Table:
     """Counts of all pairs of a part, and what they tell of the words that they end in."""
     part, held = key[0].as_py(), []
-    for size, pairs in zip(found["size"].to_pylist(), found["pairs"].to_pylist()):
-        held.append(unpacked(pairs, 3, size))
-        np.cumsum(held[-1][0], out=held[-1][0])
+    for r in found.to_pylist():
+        words, contexts = unpacked(r["words"], 2, r["n_words"])
+        held.append(np.stack([np.repeat(np.cumsum(words), contexts), *unpacked(r["pairs"], 2, r["n_pairs"])]))
     rest, before, n = np.concatenate(held, axis=1)
     words = ((part ^ _dealt(rest, before)) << REST_BITS) | rest
     keys, at, same = np.unique(pair_hashes(words, before), return_index=True, return_inverse=True)
@@ -205,20 +211,38 @@ def _discounts(have: list[int]) -> list[float]:
 class Common:
     """Values of the common words and pairs, as what they add to those of one that occurs once."""
 
-    keys: np.ndarray  #: sorted hashes
+    keys: np.ndarray  #: sorted hashes, and a last one that is larger than all
     full: np.ndarray
     alone: np.ndarray
     once: tuple[float, float]  #: log probabilities of a word that occurs once, in a pair that does
     repeated: np.ndarray  #: bits set for all pairs that occur more than once
 
+    def __post_init__(self):
+        #: Where the hashes with the same first bits start: much faster than a binary search.
+        self.starts = np.searchsorted(self.keys, np.arange(1 << START_BITS) << (PART_BITS + REST_BITS - START_BITS)).astype(np.int32)
+
+    def __reduce__(self) -> tuple:
+        """Packed, as the driver and every executor keep a broadcast on disk."""
+        keys = packed(np.diff(self.keys, prepend=0))
+        values = packed(self.full.view(np.int64), self.alone.view(np.int64))
+        return _common, (len(self.keys), keys, values, self.once, len(self.repeated), pa.compress(self.repeated.tobytes(), "zstd", asbytes=True))
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Of the first common hash that is not smaller, for each key."""
+        at = self.starts[keys >> (PART_BITS + REST_BITS - START_BITS)]
+        behind = np.flatnonzero(self.keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self.keys[at[behind]] < keys[behind]]
+        return at
+
     def sums(self, lengths: np.ndarray, words: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Log probabilities of some texts at both orders, but for the words and pairs that come
         with them: the number of their text, and their hashes, by part."""
         keys = np.concatenate([words, pairs])
         owner = np.tile(np.repeat(np.arange(len(lengths)), lengths), 2)
-        at = np.searchsorted(self.keys, keys)
-        at[at == len(self.keys)] = 0
-        common = self.keys[at] == keys if len(self.keys) else np.zeros(len(keys), bool)
+        at = self.places(keys)
+        common = self.keys[at] == keys
         full, alone = (np.bincount(owner[common], v[at[common]], len(lengths)) for v in (self.full, self.alone))
         slots = 8 * len(self.repeated) >> PART_BITS
         slot = (pairs >> REST_BITS) * slots + pairs % slots
@@ -229,6 +253,12 @@ class Common:
         return full + lengths * self.once[0], alone + lengths * self.once[1], owner[order], keys[order]
 
 
+def _common(size: int, keys: bytes, values: bytes, once: tuple[float, float], n_bytes: int, repeated: bytes) -> Common:
+    full, alone = unpacked(values, 2, size - 1).view(np.float64)
+    bits = np.frombuffer(pa.decompress(repeated, n_bytes, "zstd", asbytes=True), np.uint8)
+    return Common(np.cumsum(unpacked(keys, 1, size)[0]), full, alone, once, bits)
+
+
 def fit_model(docs: DataFrame, text: str = "text") -> tuple[Common, list[float], DataFrame] | None:
     """Count every text with Spark; the common words and pairs, what to take off the counts of
     pairs, and a table (part, key, full, alone) of all other words that occur more than once.
@@ -263,7 +293,8 @@ def fit_model(docs: DataFrame, text: str = "text") -> tuple[Common, list[float],
     repeated = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for part, bits in parts.select("part", "repeated").toLocalIterator():
         repeated[part * len(bits) : (part + 1) * len(bits)] = np.frombuffer(bits, np.uint8)
-    return Common(*(common[c].to_numpy() for c in ("key", "full", "alone")), once, repeated), high, others
+    keys, *values = (common[c].to_numpy() for c in ("key", "full", "alone"))
+    return Common(np.append(keys, np.iinfo(np.int64).max), *values, once, repeated), high, others
 
 
 #: Of a block of texts: the words and pairs of one part, or (without keys) the texts themselves.
